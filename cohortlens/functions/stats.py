@@ -12,9 +12,10 @@ import math
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _upper_tail(z: pd.Series) -> pd.Series:
     return z.map(lambda v: float("nan") if pd.isna(v) else 0.5 * math.erfc(v / math.sqrt(2.0)))
 

@@ -133,7 +133,7 @@ RELEASE_DATE_FORMATS = ["MMM d, yyyy", "d MMM, yyyy", "yyyy-MM-dd"]
 def lenient_date(text: str | Column, formats: Sequence[str] = RELEASE_DATE_FORMATS) -> Column:
     """First format that parses the trimmed text, else NULL."""
     t = F.trim(F.col(text) if isinstance(text, str) else text)
-    return F.coalesce(*[F.try_to_date(t, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(t, f) for f in formats])
 
 
 def clean_metadata(raw: DataFrame) -> DataFrame:

@@ -198,3 +198,56 @@ def ranked_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games ordered by early-playtime gap, flagging those that agree with the effect."""
     from cohortlens.operators.ranks import ranked_gaps as rank_gaps
     return rank_gaps(within_game_rate_gap(spark, tables_dir), "app_id", "gap")
+
+
+# --- rank tests and correlation --------------------------------------------
+
+def length_mann_whitney(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-sided rank test that negative reviews are longer than positive ones."""
+    from cohortlens.operators.ranks import mann_whitney
+    df = reviews(spark, tables_dir, ["voted_up"], ["review_len"])
+    t = mann_whitney(df, "review_len", ~F.col("voted_up"))
+    return t.select(F.col("n1").alias("n_neg"), F.col("n2").alias("n_pos"),
+                    "u", "effect_size", "z", "p_value")
+
+
+def approx_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate length quantiles 0.1-0.9 per sentiment side."""
+    from cohortlens.operators.ranks import approx_quantiles
+    df = reviews(spark, tables_dir, ["voted_up"], ["review_len"])
+    return approx_quantiles(df, "review_len", F.col("voted_up"), [0.1, 0.25, 0.5, 0.75, 0.9])
+
+
+# --- model -----------------------------------------------------------------
+
+def _model_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cohortlens.operators.model import MODEL_FEATURES, modelling_rows, stratified_split
+    df = reviews(spark, tables_dir, ["recommendationid", "app_id", "voted_up"], MODEL_FEATURES)
+    return stratified_split(modelling_rows(df))
+
+
+def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """75/25 train/test split of the modelling rows keeping the positive share."""
+    return _model_split(spark, tables_dir).select("recommendationid", "app_id", "label", "split")
+
+
+def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """z-score parameters of the four model features fitted on the train rows."""
+    from cohortlens.operators.model import standardize
+    return standardize(_model_split(spark, tables_dir).where(F.col("split") == "train"))
+
+
+def fixed_effects_logit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Odds ratios per SD of the four features from the game fixed-effects logit."""
+    from cohortlens.operators import model
+    split = _model_split(spark, tables_dir).persist()
+    fit = model.fixed_effects_logit(split)
+    return model.odds_ratios(fit, spark)
+
+
+def logit_test_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test AUC of the fixed-effects model beside the majority-class share."""
+    from cohortlens.operators import model
+    split = _model_split(spark, tables_dir).persist()
+    fit = model.fixed_effects_logit(split)
+    return model.score_auc(fit, split)
