@@ -159,6 +159,6 @@ def recent_per_group(df: DataFrame, group: str = "app_id", ts: str = "timestamp_
     current = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
     if current < cap:
         spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(cap))
-    w = Window.partitionBy(group).orderBy(F.col(ts).desc_nulls_last(), F.col(tie).asc())
+    w = Window.partitionBy(group).orderBy(F.col(ts).desc_nulls_last(), F.col(tie).asc_nulls_last())
     ranked = df.select(group, tie, ts, F.row_number().over(w).alias("rank"))
     return ranked.where(F.col("rank") <= cap)
