@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortlens.functions.columns import app_id_from_file
 from cohortlens.sources import schemas
@@ -42,7 +43,7 @@ def read_raw_review_files(spark: SparkSession, folder: str) -> DataFrame:
     (``row_pos`` is taken right after the scan, before any shuffle), so
     :data:`JSONL_ORDER` can rank copies of a record by where they landed.
     """
-    schema = schemas.REVIEW_RECORD.add("corrupt_record", "string")
+    schema = StructType([*schemas.REVIEW_RECORD.fields, StructField("corrupt_record", StringType(), True)])
     raw = (spark.read.schema(schema)
            .option("mode", "PERMISSIVE")
            .option("columnNameOfCorruptRecord", "corrupt_record")
