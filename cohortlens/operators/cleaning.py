@@ -98,11 +98,12 @@ def dedup_first(df: DataFrame, key: str, order: Sequence[str],
     """
     if columns is None:
         columns = [c for c in df.columns if c not in order]
+    carried = [c for c in columns if c != key]
     packed = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
-                      *[F.col(c).alias(f"_c{i}") for i, c in enumerate(columns)])
+                      *[F.col(c).alias(f"_c{i}") for i, c in enumerate(carried)])
     first = df.groupBy(key).agg(F.min(packed).alias("_first"))
-    out = [F.col(f"_first._c{i}").alias(n) for i, n in enumerate(columns)]
-    return first.select(*out)
+    picked = {c: F.col(f"_first._c{i}").alias(c) for i, c in enumerate(carried)}
+    return first.select(*[F.col(key) if c == key else picked[c] for c in columns])
 
 
 def clean_reviews(raw: DataFrame, columns: Sequence[str] | None = None,

@@ -98,10 +98,11 @@ def walk_chains(pages: DataFrame, start: str = "*") -> DataFrame:
                 (F.col("a.sum") + F.coalesce(F.col("b.sum"), F.lit(0))).alias("sum")).checkpoint()
 
     walked = reached.join(nodes.withColumnRenamed("request_cursor", "rc"), ["app_id", "rc"])
-    last = F.max("d").over(Window.partitionBy("app_id"))
+    # last step per game as an aggregate joined back (no per-game window)
+    last = reached.groupBy("app_id").agg(F.max("d").alias("_last"))
     has_next = succ.select(F.col("u.app_id").alias("app_id"), F.col("u.request_cursor").alias("rc"),
                            F.col("v._next").isNotNull().alias("_has_next"))
-    out = walked.join(has_next, ["app_id", "rc"]).withColumn("_last", last)
+    out = walked.join(has_next, ["app_id", "rc"]).join(last, "app_id")
     return out.select(
         "app_id", F.col("d").cast("int").alias("step"), F.col("rc").alias("request_cursor"),
         "page_no", "success", "n_reviews", "cursor", "summary_total_reviews",

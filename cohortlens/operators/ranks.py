@@ -17,10 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cohortlens.functions.stats import normal_upper_tail
+from cohortlens.session import work_root
 
 DEFAULT_BUCKETS = 256
 
 
+def _ensure_checkpoint_dir(df: DataFrame) -> None:
+    work_root(df.sparkSession)
+
+
 def quantile_bucket(df: DataFrame, value: str, n_buckets: int = DEFAULT_BUCKETS) -> Column:
     """Bucket index that never decreases with ``value``: the number of
     approximate quantile boundaries strictly below it.
@@ -65,6 +70,8 @@ def global_rank(df: DataFrame, order: Sequence[str], name: str = "rank",
                 n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """1-based row number over the whole table in ``order`` (a total order;
     the first column must be numeric)."""
+    _ensure_checkpoint_dir(df)
+    df = df.checkpoint()
     bucket = quantile_bucket(df, order[0], n_buckets)
     ranked = running_below(df, order, {"_one": F.lit(1)}, bucket)
     return ranked.withColumn(name, (F.col("_one_below") + 1).cast("int")).drop("_one_below")
@@ -79,7 +86,9 @@ def ranked_gaps(gaps: DataFrame, group: str = "app_id", gap: str = "gap") -> Dat
 def mid_ranks(df: DataFrame, value: str, name: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add the mid-rank of ``value`` (tied values share their average rank);
     rows with NULL value get NULL."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
+    _ensure_checkpoint_dir(df)
+    counts = (df.where(F.col(value).isNotNull()).groupBy(value)
+              .agg(F.count(F.lit(1)).alias("_c")).checkpoint())
     below = running_below(counts, [value], {"_n": F.col("_c")}, quantile_bucket(counts, value, n_buckets))
     ranks = below.select(value, (F.col("_n_below") + (F.col("_c") + 1) / 2.0).alias(name))
     return df.join(ranks, value, "left")
@@ -92,8 +101,12 @@ def rank_sum(df: DataFrame, value: str, first: Column, n_buckets: int = DEFAULT_
     which the first-sample value is larger, ties counting one half;
     ``tie_term`` is sum(t^3 - t) over groups of equal values.
     """
+    _ensure_checkpoint_dir(df)
     rows = df.where(F.col(value).isNotNull() & first.isNotNull())
-    counts = rows.groupBy(value).agg(F.count_if(first).alias("a"), F.count_if(~first).alias("b"))
+    # one row per distinct value, materialised once: the bucket boundaries
+    # and the rank sum both read it
+    counts = (rows.groupBy(value).agg(F.count_if(first).alias("a"), F.count_if(~first).alias("b"))
+              .checkpoint())
     below = running_below(counts, [value], {"b": F.col("b")},
                           quantile_bucket(counts, value, n_buckets))
     t = (F.col("a") + F.col("b")).cast("double")

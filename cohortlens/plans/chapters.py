@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
@@ -22,6 +21,7 @@ from cohortlens.operators.features import (
     LIBRARY_EDGES, LIBRARY_LABELS, PLAYTIME_EDGES, PLAYTIME_LABELS, sentinel_coverage,
 )
 from cohortlens.plans.inputs import metadata, reviews
+from cohortlens.session import work_root
 
 CHAPTER_COLUMNS = "section string, item string, measure string, value double"
 
@@ -46,7 +46,11 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def _corpus(spark: SparkSession, tables_dir: str, columns: list[str], features: list[str]) -> DataFrame:
-    return reviews(spark, tables_dir, columns, features).persist(StorageLevel.MEMORY_AND_DISK)
+    """The chapter's projection of the clean reviews, written once to the
+    shared checkpoint folder: every section reads it, and a lost executor
+    re-reads it instead of re-running the cleaning shuffle."""
+    work_root(spark)
+    return reviews(spark, tables_dir, columns, features).checkpoint()
 
 
 def refund_window_chapter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +62,7 @@ def refund_window_chapter(spark: SparkSession, tables_dir: str) -> DataFrame:
                  ["hours_at_review", *model.MODEL_FEATURES])
     gaps = within_group.within_group_rate_gap(df, "app_id", F.col("playtime_at_review") < 120)
     refunded = df.where(F.col("refunded") & (F.col("hours_at_review") < 10))
-    split = model.stratified_split(model.modelling_rows(df)).persist(StorageLevel.MEMORY_AND_DISK)
+    split = model.stratified_split(model.modelling_rows(df)).checkpoint()
     fit = model.fixed_effects_logit(split)
     return _union([
         to_long(cohorts.bucket_rate(df, "playtime_at_review", PLAYTIME_EDGES, PLAYTIME_LABELS),

@@ -226,6 +226,14 @@ def _model_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stratified_split(modelling_rows(df))
 
 
+def _checkpointed_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The split written once to the shared checkpoint folder; the model fit
+    and the scoring read it many times."""
+    from cohortlens.session import work_root
+    work_root(spark)
+    return _model_split(spark, tables_dir).checkpoint()
+
+
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """75/25 train/test split of the modelling rows keeping the positive share."""
     return _model_split(spark, tables_dir).select("recommendationid", "app_id", "label", "split")
@@ -240,14 +248,13 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fixed_effects_logit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Odds ratios per SD of the four features from the game fixed-effects logit."""
     from cohortlens.operators import model
-    split = _model_split(spark, tables_dir).persist()
-    fit = model.fixed_effects_logit(split)
+    fit = model.fixed_effects_logit(_checkpointed_split(spark, tables_dir))
     return model.odds_ratios(fit, spark)
 
 
 def logit_test_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test AUC of the fixed-effects model beside the majority-class share."""
     from cohortlens.operators import model
-    split = _model_split(spark, tables_dir).persist()
+    split = _checkpointed_split(spark, tables_dir)
     fit = model.fixed_effects_logit(split)
     return model.score_auc(fit, split)
