@@ -3,6 +3,8 @@
 * ``read_landed`` reads one landed table (Parquet) with its explicit schema.
 * ``read_raw_review_files`` scans per-game JSON-lines files, recovering the
   game id from the file or folder name and isolating lines that do not parse.
+* ``read_raw_metadata_files``, ``read_entity_list`` and ``read_manifest`` read
+  per-game store documents, the game-list document and a progress manifest.
 * ``append_by_game`` appends review records as JSON lines, one folder per game.
 * ``write_table``/``read_table`` replace and read back a typed Parquet table.
 * ``publish_version``/``latest_version`` publish several tables together as one
@@ -16,7 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from cohortlens.functions.columns import app_id_from_file
 from cohortlens.sources import schemas
@@ -69,6 +71,28 @@ def read_raw_review_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_raw_metadata_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per pretty-printed ``{app_id}_metadata.json`` document below
+    ``folder`` (``app_id``, ``appdetails``, ``query_summary``)."""
+    return (spark.read.schema(schemas.RAW_METADATA).option("multiLine", True)
+            .option("pathGlobFilter", "*_metadata.json").json(folder))
+
+
+def read_entity_list(spark: SparkSession, path: str) -> DataFrame:
+    """One row per element of the ``games`` array of a game-list document."""
+    doc = StructType([StructField("games", ArrayType(schemas.GAME_LIST), True)])
+    return spark.read.schema(doc).option("multiLine", True).json(path).select(F.inline("games"))
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """A collection manifest - one JSON object keyed by game id - as one row
+    per game with its entry's fields."""
+    entry = StructType([f for f in schemas.FETCH_MANIFEST.fields if f.name != "app_id"])
+    text = spark.read.text(path, wholetext=True)
+    entries = text.select(F.explode(F.from_json("value", MapType(StringType(), entry))).alias("k", "e"))
+    return entries.select(F.col("k").try_cast("bigint").alias("app_id"), "e.*")
+
+
 def append_by_game(records: DataFrame, folder: str, key: str = "app_id") -> None:
     """Append records as UTF-8 JSON lines into one folder per ``key`` value."""
     records.write.mode("append").partitionBy(key).json(folder)
