@@ -54,10 +54,11 @@ def accepted_details(payloads: DataFrame) -> DataFrame:
 
 
 def name_pairs(entities: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Each listed game with each successful detail row of its id."""
+    """Each listed game with each successful detail row of its id; NULL
+    names read as ''."""
     d = details_entry(payloads).where(F.col("found") & F.coalesce(F.col("success"), F.lit(False)))
-    pairs = entities.select("app_id", F.col("name").alias("expected")).join(
-        d.select("app_id", F.col("data")["name"].alias("actual")), "app_id")
+    pairs = entities.select("app_id", F.coalesce(F.col("name"), F.lit("")).alias("expected")).join(
+        d.select("app_id", F.coalesce(F.col("data")["name"], F.lit("")).alias("actual")), "app_id")
     return pairs.select("app_id", "expected", "actual",
                         name_ratio("expected", "actual").alias("ratio"))
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cohortlens.functions.columns import rate, share
 from cohortlens.operators.ranks import spearman
 from cohortlens.plans.inputs import metadata, reviews
-from cohortlens.plans.statistics import within_game_rate_gap
 
 
 def _store_rate() -> F.Column:
@@ -32,20 +31,27 @@ def game_rate_spearman(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price.unionByName(critic)
 
 
-def game_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def game_scorecard(spark: SparkSession, tables_dir: str, min_per_side: int = 30) -> DataFrame:
     """One row per reviewed game: sample size, rate, medians, early-playtime
-    gap and store totals."""
-    df = reviews(spark, tables_dir, ["app_id", "voted_up"], ["review_len", "played_after_hrs"])
+    gap (as within_game_rate_gap, NULL when the game does not qualify) and
+    store totals.  All per-game numbers come from one aggregation."""
+    df = reviews(spark, tables_dir, ["app_id", "voted_up", "playtime_at_review"],
+                 ["review_len", "played_after_hrs"])
+    early = F.col("playtime_at_review") < 120
+    y = F.col("voted_up").cast("int")
     per = df.groupBy("app_id").agg(
         F.count(F.lit(1)).alias("n_reviews"), rate("voted_up").alias("rate"),
         F.median("review_len").cast("double").alias("median_len"),
-        F.median("played_after_hrs").cast("double").alias("median_after_hrs"))
-    gaps = within_game_rate_gap(spark, tables_dir).select("app_id", F.col("gap").alias("under2h_gap"))
+        F.median("played_after_hrs").cast("double").alias("median_after_hrs"),
+        F.count(F.when(early, y)).alias("_nt"), F.count(F.when(~early, y)).alias("_nf"),
+        (F.avg(F.when(early, y)) * 100.0).alias("_rt"), (F.avg(F.when(~early, y)) * 100.0).alias("_rf"))
+    qualifies = (F.col("_nt") >= min_per_side) & (F.col("_nf") >= min_per_side)
     m = metadata(spark, tables_dir).select("app_id", "name", "total_reviews", "total_positive",
                                            "total_negative")
-    j = per.join(gaps, "app_id", "left").join(m, "app_id", "left")
+    j = per.join(m, "app_id", "left")
     return j.select("app_id", "name", "n_reviews", "rate", "median_len", "median_after_hrs",
-                    "under2h_gap", F.col("total_reviews").alias("store_total_reviews"),
+                    F.when(qualifies, F.col("_rf") - F.col("_rt")).alias("under2h_gap"),
+                    F.col("total_reviews").alias("store_total_reviews"),
                     _store_rate().alias("store_rate"))
 
 
