@@ -39,6 +39,7 @@ def test_first_copy_types_and_text(spark):
             raw_row(None, "20_reviews.jsonl", 2, score="NaN"),
             raw_row("c", "20_reviews.jsonl", 3, score=""),
             raw_row("d", "20_reviews.jsonl", 4, score="1.25"),
+            # a torn line, made up for the test
             raw_row(None, "20_reviews.jsonl", 5, corrupt='{"recommendationid": "e", "l')]
     raw = spark.createDataFrame(rows, RAW_REVIEWS)
     out = {r["recommendationid"]: r for r in clean_reviews(raw).collect()}
