@@ -8,7 +8,10 @@ explicit raw schema and processes each micro-batch with ``foreachBatch``:
    landing order (a partial aggregation, so copies collapse before the
    shuffle);
 3. ids already published by *earlier* batches are dropped - a review that
-   arrived once is never added again or replaced;
+   arrived once is never added again or replaced.  Rows without an id are
+   one key (as in batch cleaning) whose first copy in landing order may sit
+   in any file: each batch keeps its candidate in ``<table>_null_key`` and
+   readers resolve the single row by landing order;
 4. the new reviews are written to ``<table>/batch_id=N`` and their per game
    and day counts to ``<daily_parts>/batch_id=N``.
 
@@ -36,6 +39,7 @@ from cohortlens.operators.cleaning import REVIEW_COLUMNS, dedup_first, quarantin
 from cohortlens.sources import schemas
 
 KEY = "recommendationid"
+ORDER = ("file_name", "line_no")
 
 
 @dataclass
@@ -45,6 +49,11 @@ class IngestPaths:
     quarantine: str
     daily_parts: str
     checkpoint: str
+    null_key: str = ""
+
+    def __post_init__(self) -> None:
+        if not self.null_key:
+            self.null_key = self.table.rstrip("/") + "_null_key"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -68,17 +77,24 @@ def process_batch(batch: DataFrame, batch_id: int, paths: IngestPaths,
     batch = batch.persist()
     try:
         quarantine(batch).write.mode("overwrite").parquet(f"{paths.quarantine}/batch_id={batch_id}")
-        first = dedup_first(typed_reviews(batch), KEY, ("file_name", "line_no"), REVIEW_COLUMNS).persist()
+        first = dedup_first(typed_reviews(batch), KEY, ORDER,
+                            [*REVIEW_COLUMNS, *ORDER]).persist()
+        # rows without an id form one key whose first copy (in landing
+        # order, as batch cleaning decides) may land in any batch: keep one
+        # candidate per batch and resolve it when the table is read
+        first.where(F.col(KEY).isNull()).write.mode("overwrite").parquet(
+            f"{paths.null_key}/batch_id={batch_id}")
+        keyed = first.where(F.col(KEY).isNotNull()).select(*REVIEW_COLUMNS)
         published = _published_keys(spark, paths.table, batch_id)
         if published is None:
-            new = first
+            new = keyed
+        elif keyed.count() <= broadcast_limit:
+            batch_keys = keyed.select(F.col(KEY).alias("_k"))
+            seen = (published.join(F.broadcast(batch_keys), F.col(KEY) == F.col("_k"), "left_semi")
+                    .select(F.col(KEY).alias("_k")).distinct())
+            new = keyed.join(F.broadcast(seen), F.col(KEY) == F.col("_k"), "left_anti")
         else:
-            n_keys = first.count()
-            if n_keys <= broadcast_limit:
-                seen = published.join(F.broadcast(first.select(KEY)), KEY, "left_semi")
-                new = first.join(F.broadcast(seen.distinct()), KEY, "left_anti")
-            else:
-                new = first.join(published, KEY, "left_anti")
+            new = keyed.join(published, KEY, "left_anti")
         new = new.persist()
         new.write.mode("overwrite").parquet(f"{paths.table}/batch_id={batch_id}")
         daily_counts(new).write.mode("overwrite").parquet(f"{paths.daily_parts}/batch_id={batch_id}")
@@ -109,15 +125,32 @@ def start_review_ingest(spark: SparkSession, paths: IngestPaths, available_now:
     return writer.start()
 
 
-def ingested_reviews(spark: SparkSession, table: str) -> DataFrame:
-    """The reviews table built so far (without the batch folder column)."""
-    return spark.read.parquet(table).select(*REVIEW_COLUMNS)
+def _resolved_null_key(spark: SparkSession, paths: IngestPaths) -> DataFrame | None:
+    """The first landed copy among the per-batch candidates without an id."""
+    if not _exists(spark, paths.null_key):
+        return None
+    candidates = spark.read.parquet(paths.null_key)
+    packed = F.struct(*[F.col(o) for o in ORDER], *[F.col(c) for c in REVIEW_COLUMNS])
+    first = candidates.agg(F.min(packed).alias("f")).where(F.col("f").isNotNull())
+    return first.select(*[F.col(f"f.{c}").alias(c) for c in REVIEW_COLUMNS])
+
+
+def ingested_reviews(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """The reviews table built so far: every review with an id as first
+    published, plus the single first-landed review without an id."""
+    table = spark.read.parquet(paths.table).select(*REVIEW_COLUMNS)
+    null_row = _resolved_null_key(spark, paths)
+    return table if null_row is None else table.unionByName(null_row)
 
 
-def current_daily_rate(spark: SparkSession, daily_parts: str, min_n: int = 10,
+def current_daily_rate(spark: SparkSession, paths: IngestPaths, min_n: int = 10,
                        dip: float = 60.0) -> DataFrame:
-    """Daily count and rate per game from the additive parts written so far."""
-    parts = spark.read.parquet(daily_parts)
+    """Daily count and rate per game from the additive parts written so far
+    (plus the resolved review without an id)."""
+    parts = spark.read.parquet(paths.daily_parts).select("app_id", "day", "n", "n_voted", "n_up")
+    null_row = _resolved_null_key(spark, paths)
+    if null_row is not None:
+        parts = parts.unionByName(daily_counts(null_row))
     total = parts.groupBy("app_id", "day").agg(F.sum("n").alias("n"), F.sum("n_voted").alias("v"),
                                                F.sum("n_up").alias("u"))
     r = F.try_divide(F.col("u").cast("double"), F.col("v")) * 100.0

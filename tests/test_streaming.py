@@ -25,9 +25,13 @@ def test_restart_replay_and_edit(spark):
     first = [raw_row(f"r{i}", "10_reviews.jsonl", i, voted=i % 3 != 0) for i in range(12)]
     first.append(raw_row(None, "10_reviews.jsonl", 50, corrupt='{"torn'))  # made-up torn line
     first.append(raw_row("r1", "10_reviews.jsonl", 60, text="edited in the same batch"))
+    first.append(raw_row(None, "10_reviews.jsonl", 70, text="no id"))
     replay = [raw_row(f"r{i}", "10_reviews.jsonl", 100 + i, text="replayed") for i in range(12)]
+    replay.append(raw_row(None, "10_reviews.jsonl", 170, text="no id again"))
     edit = [raw_row("r3", "10_reviews.jsonl", 200, text="edited later", votes_up=9),
-            raw_row("old", "10_reviews.jsonl", 201, timestamp_created=1400000000)]
+            raw_row("old", "10_reviews.jsonl", 201, timestamp_created=1400000000),
+            # lands last but comes first in file order: the one review without an id
+            raw_row(None, "05_reviews.jsonl", 1, text="no id, earlier file", voted=False)]
     everything = []
     for batch in (first, replay, edit):
         land(spark, batch, paths.landing)
@@ -36,10 +40,10 @@ def test_restart_replay_and_edit(spark):
     # a batch processed again after a crash rewrites its own output only
     again = spark.createDataFrame(edit, RAW_REVIEWS)
     process_batch(again, 2, paths)
-    got = ingested_reviews(spark, paths.table)
+    got = ingested_reviews(spark, paths)
     want = clean_reviews(spark.createDataFrame(everything, RAW_REVIEWS))
-    assert got.count() == want.count() == 13
+    assert got.count() == want.count() == 14
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert spark.read.parquet(paths.quarantine).count() == 1
-    daily = current_daily_rate(spark, paths.daily_parts, min_n=1)
+    daily = current_daily_rate(spark, paths, min_n=1)
     assert sorted(daily.collect()) == sorted(daily_rate(want, min_n=1).collect())
