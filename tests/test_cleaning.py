@@ -112,3 +112,15 @@ def test_append_by_game_round_trip(spark):
     got = sorted((r["app_id"], r["recommendationid"], r["review"]) for r in back.collect())
     want = sorted([(7, "a", "ÆØÅ — emoji 😀"), (7, "b", None), (8, "c", "x")] * 2)
     assert got == want
+
+
+def test_empty_input_gives_typed_empty_tables(spark):
+    from cohortlens.operators.contract import validate
+    from cohortlens.sources.schemas import METADATA, REVIEWS
+    raw = spark.createDataFrame([], RAW_REVIEWS)
+    reviews = clean_reviews(raw)
+    assert reviews.count() == 0 and reviews.schema == REVIEWS
+    meta = clean_metadata(spark.createDataFrame([], RAW_METADATA))
+    assert meta.count() == 0 and [f.name for f in meta.schema] == METADATA.fieldNames()
+    report = {(r["table"], r["check"]): r["severity"] for r in validate({"reviews": reviews, "metadata": meta}).collect()}
+    assert report[("reviews", "not_empty")] == "hard" and report[("metadata", "not_empty")] == "hard"
