@@ -258,3 +258,11 @@ def logit_test_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = _checkpointed_split(spark, tables_dir)
     fit = model.fixed_effects_logit(split)
     return model.score_auc(fit, split)
+
+
+def within_game_free_copy_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per game: recommend rate of paid reviewers minus reviewers who got a
+    free copy (NULL flag on neither side), for games with 30+ non-null
+    outcomes on each side - whether the pooled free-copy gap holds inside games."""
+    df = reviews(spark, tables_dir, ["app_id", "received_for_free", "voted_up"])
+    return within_group.within_group_rate_gap(df, "app_id", F.col("received_for_free"))
