@@ -15,10 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators.cleaning import clean_metadata, clean_reviews
 from cohortlens.operators.features import feature_exprs
+from cohortlens.session import configure
 from cohortlens.sources.io import read_landed
 
 
 def landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A landed table; also applies the runtime settings the jobs rely on
+    (UTC days, adaptive execution) to the session."""
+    configure(spark)
     return read_landed(spark, tables_dir, name)
 
 
