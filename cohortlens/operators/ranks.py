@@ -140,7 +140,7 @@ def mann_whitney(df: DataFrame, value: str, first: Column) -> DataFrame:
     return out.withColumn("p_value", normal_upper_tail(F.col("z")))
 
 
-def auc(scored: DataFrame, score: str, label: str) -> Column | DataFrame:
+def auc(scored: DataFrame, score: str, label: str) -> DataFrame:
     """Area under the ROC curve: share of (positive, negative) pairs in which
     the positive scores higher, ties one half.  One row: n_pos, n_neg, auc."""
     s = rank_sum(scored, score, F.col(label) == 1)

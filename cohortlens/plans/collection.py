@@ -6,7 +6,6 @@ Every function takes ``(spark, tables_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlens.functions.names import normalized_name
 from cohortlens.operators import matching, pages
