@@ -35,7 +35,12 @@ def equal_width_histogram(df: DataFrame, x: str | Column, bins: int = 40) -> Dat
     lo = F.when(same, stats["lo"] - 0.5).otherwise(stats["lo"])
     hi = F.when(same, stats["hi"] + 0.5).otherwise(stats["hi"])
     width = (hi - lo) / bins
-    b = F.least(F.floor((F.col("x") - lo) / width), F.lit(bins - 1)).cast("int")
+    x = F.col("x")
+    k0 = F.floor((x - lo) / width)
+    # keep the index consistent with the reported edges lo + i * width
+    k1 = (F.when(x < lo + k0 * width, k0 - 1)
+          .when(x >= lo + (k0 + 1) * width, k0 + 1).otherwise(k0))
+    b = F.least(F.greatest(k1, F.lit(0)), F.lit(bins - 1)).cast("int")
     counts = vals.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     frame = _bin_frame(df.sparkSession, bins, None)
     return (frame.join(counts, "bin", "left")
