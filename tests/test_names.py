@@ -105,3 +105,45 @@ def test_name_jobs_on_tables(spark, sf001):
     guard = collection.identity_guard(spark, sf001).collect()
     assert {r["status"] for r in guard} <= {"ok", "mismatch", "no_data"}
     assert len(guard) == spark.read.parquet(f"{sf001}/game_list.parquet").count()
+
+
+def _py_guard(listed, details, threshold=0.85):
+    import json
+    data_by_id = {}
+    for app_id, _, body in details:
+        try:
+            entry = json.loads(body).get(str(app_id))
+        except (ValueError, AttributeError):
+            entry = None
+        if isinstance(entry, dict) and entry.get("success") is True and isinstance(entry.get("data"), dict):
+            data_by_id[app_id] = entry["data"]
+    out = {}
+    for app_id, name in listed:
+        data = data_by_id.get(app_id)
+        if data is None:
+            out[app_id] = ("no_data", None, None)
+            continue
+        actual = data.get("name")
+        e, a = name_core(name), name_core(actual)
+        ratio = core_similarity(e, a)
+        ew, aw = e.split(), a.split()
+        edition = len(ew) >= 2 and len(aw) > len(ew) and aw[: len(ew)] == ew
+        out[app_id] = ("ok" if ratio >= threshold or edition else "mismatch", actual, ratio)
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_identity_guard_matches_plain_python(spark, scale):
+    import os
+    from cohortlens.plans import collection
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    listed = [(r["app_id"], r["name"]) for r in spark.read.parquet(f"{folder}/game_list.parquet").collect()]
+    details = [(r["app_id"], r["fetched_at"], r["body"]) for r in spark.read.parquet(f"{folder}/app_details.parquet").collect()]
+    want = _py_guard(listed, details)
+    got = {r["app_id"]: (r["status"], r["actual_name"], r["ratio"]) for r in collection.identity_guard(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][0] == want[k][0] and got[k][1] == want[k][1]
+        assert (got[k][2] is None) == (want[k][2] is None)
+        if want[k][2] is not None:
+            assert got[k][2] == pytest.approx(want[k][2])
