@@ -104,3 +104,40 @@ def test_contract_on_tables(spark, sf001):
     rows = jobs.validate_and_publish(spark, sf001).collect()
     assert all(r["n_failed"] > 0 for r in rows)
     assert len({(r["table"], r["column"], r["check"]) for r in rows}) == len(rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_report_counts_match_pandas(spark, scale):
+    import pandas as pd
+    from cohortlens.plans import jobs
+    from tests.conftest import data_dir
+    folder = data_dir(scale)
+    R = jobs.clean_reviews_job(spark, folder).toPandas()
+    M = jobs.clean_metadata_job(spark, folder).toPandas()
+    got = {(r["table"], r["column"], r["check"]): r["n_failed"]
+           for r in jobs.validate_and_publish(spark, folder).collect()}
+    want = {}
+    for col in ("app_id", "recommendationid", "language"):
+        want[("reviews", col, "not_null")] = int(R[col].isna().sum())
+    want[("metadata", "app_id", "not_null")] = int(M["app_id"].isna().sum())
+    ids = R["recommendationid"].dropna()
+    want[("reviews", "recommendationid", "unique")] = int(ids.duplicated(keep=False).sum())
+    want[("metadata", "app_id", "unique")] = int(M["app_id"].dropna().duplicated(keep=False).sum())
+    want[("reviews", "app_id", "references")] = len(set(R["app_id"].dropna()) - set(M["app_id"].dropna()))
+    ranges = {("reviews", "weighted_vote_score"): (0, 1), ("reviews", "playtime_forever"): (0, None),
+              ("reviews", "playtime_at_review"): (0, None), ("reviews", "votes_up"): (0, None),
+              ("reviews", "votes_funny"): (0, None), ("reviews", "comment_count"): (0, None),
+              ("metadata", "review_score"): (0, 9), ("metadata", "metacritic_score"): (0, 100),
+              ("metadata", "total_positive"): (0, None), ("metadata", "total_negative"): (0, None),
+              ("metadata", "total_reviews"): (0, None), ("metadata", "price_final_usd"): (0, None)}
+    for (table, col), (lo, hi) in ranges.items():
+        x = (R if table == "reviews" else M)[col].dropna().astype(float)
+        bad = (x < lo) | ((x > hi) if hi is not None else False)
+        want[(table, col, "range")] = int(bad.sum())
+    z = M[["total_positive", "total_negative", "total_reviews"]].fillna(0)
+    want[("metadata", "total_reviews", "totals")] = int((z.total_positive + z.total_negative > z.total_reviews).sum())
+    now = pd.Timestamp.now(tz="UTC").tz_localize(None)
+    want[("reviews", "timestamp_created", "future")] = int((R["timestamp_created"].dropna() > now).sum())
+    want = {k: v for k, v in want.items() if v > 0}
+    got.pop(("reviews", "*", "row_ceiling"), None)
+    assert got == want
