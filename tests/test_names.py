@@ -147,3 +147,33 @@ def test_identity_guard_matches_plain_python(spark, scale):
         assert (got[k][2] is None) == (want[k][2] is None)
         if want[k][2] is not None:
             assert got[k][2] == pytest.approx(want[k][2])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_assemble_metadata_matches_plain_python(spark, scale):
+    import json
+    import os
+    from cohortlens.plans import collection
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    listed = [(r["app_id"], r["name"]) for r in spark.read.parquet(f"{folder}/game_list.parquet").collect()]
+    details = [(r["app_id"], r["fetched_at"], r["body"]) for r in spark.read.parquet(f"{folder}/app_details.parquet").collect()]
+    ok = {k for k, v in _py_guard(listed, details).items() if v[0] == "ok"}
+    data = {}
+    for app_id, _, body in details:
+        entry = json.loads(body).get(str(app_id))
+        if app_id in ok and entry and entry.get("success") is True and isinstance(entry.get("data"), dict):
+            data[app_id] = entry["data"]
+    first = {}
+    for r in spark.read.parquet(f"{folder}/review_pages.parquet").collect():
+        if r["success"] == 1 and (r["app_id"] not in first or r["page_no"] < first[r["app_id"]][0]):
+            first[r["app_id"]] = (r["page_no"], r["query_summary"])
+    want = {}
+    for app_id, d in data.items():
+        s = first.get(app_id, (None, None))[1]
+        if s is not None:
+            want[app_id] = (d.get("name"), d.get("is_free"), s["total_positive"], s["total_negative"],
+                            s["total_reviews"], s["review_score"])
+    got = {r["app_id"]: (r["name"], r["is_free"], r["total_positive"], r["total_negative"],
+                         r["total_reviews"], r["review_score"])
+           for r in collection.assemble_metadata(spark, folder).collect()}
+    assert got == want
