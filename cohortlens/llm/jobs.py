@@ -9,10 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import language, mixing, pieces, positive_unlabelled, rules
+from cohortlens.llm import (
+    language, mixing, near_duplicates, pieces, pitman_yor, positive_unlabelled, privacy, rules, simhash,
+)
 from cohortlens.llm.common import documents, fold_remainder, labels
 
 
+def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """doc_id, counts per kind of identifier, base_sha256, spans: personal
+    data and disclosing terms in every text."""
+    return privacy.span_report(documents(spark, tables_dir))
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """doc_id, held_out, score, predicted: quality of every text, learned from
     the judgements outside a held-out quarter."""
@@ -25,6 +33,12 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
+def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
+    near_edited, near_next: how fingerprints follow a half-edited text."""
+    return simhash.edited_fingerprints(documents(spark, tables_dir))
+
+
 def certified_quality_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """doc_id, word and line counts, base_failed, kept: which documents pass
     rules whose false rejections are limited per language."""
@@ -55,3 +69,15 @@ def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """doc_id, n_tokens, ids_sha256, decoded_sha256 of every text, encoded
     with the vocabulary in the folder TOKENIZER_DIR."""
     return pieces.encoded_documents(documents(spark, tables_dir))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score:
+    log10 probability of every text, learned outside a held-out fifth."""
+    return pitman_yor.scored_documents(documents(spark, tables_dir), fold_remainder("doc_id", 5) == 1)
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """doc_id, class_id, class_size: the group of near duplicates of every
+    document."""
+    return near_duplicates.near_duplicate_classes(documents(spark, tables_dir))
