@@ -13,7 +13,7 @@ about one hash per shingle plus a fixed number of darts.
 Signatures are cut into bands, and documents that share a band are candidates.
 Inside a band's group, documents are compared with elected leaders rather than
 with each other, and each comparison is checked on the full shingle sets.
-Leaders differ between bands and rounds; rounds go on while they find links.
+Leaders differ between rounds; rounds go on while they find links.
 """
 
 from __future__ import annotations
@@ -123,12 +123,9 @@ def shingle_set(text: Column) -> Column:
     return units(text)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs (a, b) of text keys whose weighted Jaccard similarity reaches the
-    threshold.  Only texts that occur in a pair are shingled again."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = saved(texts.join(needed, "key", "left_semi").select("key", shingle_set(F.col("text")).alias("units")),
-                 "shingles")
+    threshold, by their full shingle sets (key, units)."""
     both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("units").alias("_x")), "a")
             .join(sets.select(F.col("key").alias("b"), F.col("units").alias("_y")), "b"))
     shared = F.size(F.array_intersect("_x", "_y"))
@@ -147,12 +144,16 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     signed = saved(docs.select("doc_id", key.alias("key"), bands(F.col("text")).alias("bands")), "signatures")
     # one document stands for all rows with its text
     chosen = signed.where("bands is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    texts = (docs.select("doc_id", "text", key.alias("key")).join(chosen, ["doc_id", "key"], "left_semi")
-             .dropDuplicates(["key"]))
     grouped = saved(
-        signed.join(chosen, ["doc_id", "key"], "left_semi").select("key", F.posexplode("bands").alias("band", "value"))
+        signed.join(chosen, ["doc_id", "key"], "left_semi")
+        .select("doc_id", "key", F.posexplode("bands").alias("band", "value"))
         .join(_shared_bands(signed), ["band", "value"], "left_semi").distinct(), "bands")
-    links = saved(_verified(_leader_pairs(grouped, 0), texts, threshold), "near-links")
+    # texts move once, and only those that share a band go on as shingle sets
+    sets = saved(docs.select("doc_id", "text", key.alias("key"))
+                 .join(grouped.select("doc_id", "key").distinct(), ["doc_id", "key"], "left_semi")
+                 .select("key", shingle_set(F.col("text")).alias("units")).dropDuplicates(["key"]), "shingles")
+    grouped = grouped.drop("doc_id")
+    links = saved(_verified(_leader_pairs(grouped, 0), sets, threshold), "near-links")
     roots = saved(components(links), "near-roots")
     turn = 0
     while True:
@@ -160,7 +161,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         rooted = (grouped.join(roots.withColumnRenamed("node", "key"), "key", "left")
                   .withColumn("root", F.coalesce("root", "key")))
         pairs = saved(_leader_pairs(rooted, turn), "near-pairs")
-        found = saved(_verified(pairs, texts, threshold), "near-links")
+        found = saved(_verified(pairs, sets, threshold), "near-links")
         if found.isEmpty():
             break
         links = links.union(found)
@@ -181,18 +182,20 @@ def _shared_bands(signed: DataFrame) -> DataFrame:
 
 
 def _leader_pairs(grouped: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each text with two leaders of every band group it is in.
-
-    Leaders are the texts with the least and the greatest seeded hash, so a
-    group of any size costs two comparisons per text.  If ``root`` is given,
-    only pairs that would join two components remain."""
-    place = F.struct(F.xxhash64("key", "band", F.lit(turn)), "key", *(["root"] if "root" in grouped.columns else []))
-    leaders = (grouped.groupBy("band", "value").agg(F.min(place).alias("_lo"), F.max(place).alias("_hi")))
-    if "root" in grouped.columns:
-        several = grouped.groupBy("band", "value").agg(F.min("root").alias("_r"), F.max("root").alias("_s"))
-        leaders = leaders.join(several.where("_r < _s").select("band", "value"), ["band", "value"], "left_semi")
-    met = grouped.join(leaders, ["band", "value"]).select("*", F.explode(F.array("_lo", "_hi")).alias("_leader"))
-    if "root" in grouped.columns:
+    """Pairs of each text with the leader of every band group it is in.
+
+    The leader is the text with the least seeded hash.  The order is the same
+    for all bands, so near copies that share many bands mostly share their
+    leader too, and a group of any size costs few comparisons per text.  If
+    ``root`` is given, only pairs that would join two components remain."""
+    rooted = "root" in grouped.columns
+    place = F.struct(F.xxhash64("key", F.lit(turn)), "key", *(["root"] if rooted else []))
+    leaders = grouped.groupBy("band", "value").agg(F.min(place).alias("_leader"), *(
+        [(F.min("root") < F.max("root")).alias("_several")] if rooted else []))
+    if rooted:
+        leaders = leaders.where("_several")
+    met = grouped.join(leaders, ["band", "value"])
+    if rooted:
         met = met.where(F.col("root") != F.col("_leader.root"))
     return (met.select(F.greatest("key", "_leader.key").alias("a"), F.least("key", "_leader.key").alias("b"))
             .where("a > b").distinct())
