@@ -69,33 +69,31 @@ class Scorer:
         return sigmoid(self.margin(features))
 
     def fit(self, positive: np.ndarray, unlabelled: np.ndarray, prior: float | None,
-            epochs: int = 30, batch: int = 256, rate: float = 0.001, seed: int = 4) -> None:
+            steps: int = 1500, batch: int = 256, rate: float = 0.001, seed: int = 4) -> None:
         """Minimise the non-negative risk; without a ``prior``, tell positives
         from unlabelled rows (equal weight), which serves to estimate it."""
         draw = np.random.default_rng(seed)
         mean = [np.zeros_like(w) for w in self.weights]
         square = [np.zeros_like(w) for w in self.weights]
-        step = 0
-        for _ in range(epochs):
-            for rows in np.array_split(draw.permutation(len(unlabelled)), max(1, len(unlabelled) // batch)):
-                p = positive[draw.integers(0, len(positive), len(rows))]
-                both = np.concatenate([p, unlabelled[rows]])
-                s = self.score(both)
-                good, all_rows = s[:len(rows)], s[len(rows):]
-                # slopes of the logistic loss: score - 1 for 'good', score for 'bad'
-                if prior is None:
-                    slope = np.concatenate([good - 1, all_rows])
-                else:
-                    bad_loss = -np.log1p(-all_rows + 1e-7).mean() + prior * np.log1p(-good + 1e-7).mean()
-                    slope = (np.concatenate([prior * (good - 1) - prior * good, all_rows]) if bad_loss >= 0
-                             else np.concatenate([prior * good, -all_rows]))
-                step += 1
-                for i, g in enumerate(self.gradients(both, (slope / len(rows)).astype(np.float32))):
-                    g = g + 1e-4 * self.weights[i]
-                    mean[i] += 0.1 * (g - mean[i])
-                    square[i] += 0.001 * (g * g - square[i])
-                    self.weights[i] -= (rate * (mean[i] / (1 - 0.9 ** step))
-                                        / (np.sqrt(square[i] / (1 - 0.999 ** step)) + 1e-8))
+        for step in range(1, steps + 1):
+            rows = draw.integers(0, len(unlabelled), batch)
+            p = positive[draw.integers(0, len(positive), len(rows))]
+            both = np.concatenate([p, unlabelled[rows]])
+            s = self.score(both)
+            good, all_rows = s[:len(rows)], s[len(rows):]
+            # slopes of the logistic loss: score - 1 for 'good', score for 'bad'
+            if prior is None:
+                slope = np.concatenate([good - 1, all_rows])
+            else:
+                bad_loss = -np.log1p(-all_rows + 1e-7).mean() + prior * np.log1p(-good + 1e-7).mean()
+                slope = (np.concatenate([prior * (good - 1) - prior * good, all_rows]) if bad_loss >= 0
+                         else np.concatenate([prior * good, -all_rows]))
+            for i, g in enumerate(self.gradients(both, (slope / len(rows)).astype(np.float32))):
+                g = g + 1e-4 * self.weights[i]
+                mean[i] += 0.1 * (g - mean[i])
+                square[i] += 0.001 * (g * g - square[i])
+                self.weights[i] -= (rate * (mean[i] / (1 - 0.9 ** step))
+                                    / (np.sqrt(square[i] / (1 - 0.999 ** step)) + 1e-8))
 
     def gradients(self, features: np.ndarray, slope: np.ndarray) -> list[np.ndarray]:
         first, shift, last, _ = self.weights
@@ -108,9 +106,12 @@ class Scorer:
 def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, least_share: float = 0.2) -> float:
     """Share of good rows among the unlabelled, from scores of both samples
     that the scorer was not fitted on."""
-    ratios = [np.mean(unlabelled >= cut) / np.mean(positive >= cut)
-              for cut in np.quantile(positive, np.linspace(0, 1 - least_share, 40))]
-    return float(np.clip(min(ratios), 0.01, 0.99))
+    above = [(np.mean(unlabelled >= cut), np.mean(positive >= cut))
+             for cut in np.quantile(positive, np.linspace(0, 1 - least_share, 40))]
+    # the least of many noisy ratios would be too low: compare upper bounds
+    slack = 1 / np.sqrt(len(positive)) + 1 / np.sqrt(len(unlabelled))
+    of_unlabelled, of_positive = min(above, key=lambda share: (share[0] + slack) / share[1])
+    return float(np.clip(of_unlabelled / of_positive, 0.01, 0.99))
 
 
 def train_scorer(positive: np.ndarray, unlabelled: np.ndarray) -> tuple[Scorer, float]:
@@ -121,7 +122,7 @@ def train_scorer(positive: np.ndarray, unlabelled: np.ndarray) -> tuple[Scorer,
     priors = []
     for fold in range(FOLDS):
         probe = Scorer(mean, scale)
-        probe.fit(positive[fold::FOLDS], unlabelled[fold::FOLDS], None, epochs=10)
+        probe.fit(positive[fold::FOLDS], unlabelled[fold::FOLDS], None, steps=400)
         rest = (fold + 1) % FOLDS
         priors.append(estimate_prior(probe.score(positive[rest::FOLDS]), probe.score(unlabelled[rest::FOLDS])))
     prior = float(np.mean(priors))
