@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Largest epoch second that still names a valid timestamp (9999-12-31).
-_MAX_EPOCH_SECONDS = 253402300799
+# Largest epoch second a timestamp can hold (it counts microseconds in 64 bits).
+_MAX_EPOCH_SECONDS = 9_223_372_036_854
 
 # A plain decimal number: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.  'NaN', 'n/a', '' and comma
@@ -82,7 +82,7 @@ def decimal_text(c: str | Column) -> Column:
 
 
 def epoch_seconds(c: str | Column) -> Column:
-    """Epoch seconds as a UTC instant; NULL outside the valid timestamp range."""
+    """Epoch seconds as a UTC instant; NULL only beyond what a timestamp can hold."""
     c = col(c)
     return F.when(F.abs(c) <= _MAX_EPOCH_SECONDS, F.timestamp_seconds(c))
 

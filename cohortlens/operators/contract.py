@@ -36,6 +36,16 @@ class Contract:
     future: dict[str, str] = field(default_factory=dict)                   # table -> time column
     ceiling: tuple[str, str, str, int] | None = None                       # (child, parent, key, cap)
 
+    def checked(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` reduced to what the rules read.  Columns that only have to
+        exist stay as empty ones."""
+        read = {*self.not_null.get(name, []), *self.ranges.get(name, {}), *self.totals.get(name, ()),
+                self.unique.get(name), self.future.get(name)}
+        read |= {key for child, parent, key in self.references if name in (child, parent)}
+        read |= {self.ceiling[2]} if self.ceiling and name in self.ceiling[:2] else set()
+        return df.select(*[c if c in read else F.lit(None).alias(c) for c in df.columns
+                           if c in read or c in self.required.get(name, [])])
+
 
 # The contract of the clean reviews (R) and metadata (M) tables.
 REVIEW_CONTRACT = Contract(
@@ -112,8 +122,7 @@ def check_values(name: str, df: DataFrame, contract: Contract, as_of: Column) ->
         pos, neg, tot = contract.totals[name]
         if all(c in df.columns for c in (pos, neg, tot)):
             parts = [F.coalesce(F.col(c), F.lit(0)) for c in (pos, neg, tot)]
-            example = F.col("app_id") if "app_id" in df.columns else parts[2]
-            add(tot, "totals", SOFT, parts[0] + parts[1] > parts[2], example)
+            add(tot, "totals", SOFT, parts[0] + parts[1] > parts[2], parts[2])
     if name in contract.future and contract.future[name] in df.columns:
         c = contract.future[name]
         add(c, "future", SOFT, F.col(c) > as_of, F.col(c))
@@ -189,11 +198,11 @@ class PublishResult:
 def promote(tables: dict[str, DataFrame], root: str, contract: Contract = REVIEW_CONTRACT,
             raise_on_failure: bool = True) -> PublishResult:
     """Validate, then publish all tables together as one new version only if
-    no hard rule fails.  Tables are persisted so the data validated is the
-    data written.  On a hard failure nothing is written; with
+    no hard rule fails.  Only the columns that the contract names are kept in
+    memory for the checks, not the texts.  On a hard failure nothing is written; with
     ``raise_on_failure`` a :class:`ContractViolation` carries the report."""
     spark = next(iter(tables.values())).sparkSession
-    kept = {n: df.persist() for n, df in tables.items()}
+    kept = {n: contract.checked(n, df).persist() for n, df in tables.items()}
     try:
         rows = validate(kept, contract).collect()  # one row per failing rule
         report = spark.createDataFrame(rows, REPORT_SCHEMA)
@@ -202,7 +211,7 @@ def promote(tables: dict[str, DataFrame], root: str, contract: Contract = REVIEW
             if raise_on_failure:
                 raise ContractViolation(rows)
             return PublishResult(False, None, report)
-        version = publish_version(spark, kept, root)
+        version = publish_version(spark, tables, root)
         return PublishResult(True, version, report)
     finally:
         for df in kept.values():

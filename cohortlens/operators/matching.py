@@ -124,8 +124,8 @@ def pending_entities(entities: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+# Fields that an update brings; all others belong to the existing table.
 UPSERT_FIELDS = ["name", "is_free", "total_positive", "total_negative", "total_reviews", "review_score"]
-KEPT_FIELDS = ["price_final_usd", "metacritic_score", "release_date"]
 
 
 def upsert_metadata(existing: DataFrame, updates: DataFrame, key: str = "app_id") -> DataFrame:
@@ -134,8 +134,7 @@ def upsert_metadata(existing: DataFrame, updates: DataFrame, key: str = "app_id"
     games); games only in ``existing`` are unchanged.  Idempotent."""
     u = updates.select(key, *[F.col(c).alias(f"_u_{c}") for c in UPSERT_FIELDS],
                        F.lit(True).alias("_u"))
-    e = existing.select(key, *UPSERT_FIELDS, *KEPT_FIELDS)
-    j = e.join(u, key, "full_outer")
+    j = existing.join(u, key, "full_outer")
     has_u = F.coalesce(F.col("_u"), F.lit(False))
-    return j.select(key, *[F.when(has_u, F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c)
-                           for c in UPSERT_FIELDS], *KEPT_FIELDS)
+    return j.select(*[F.when(has_u, F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c) if c in UPSERT_FIELDS else c
+                      for c in existing.columns])

@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -25,7 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.ranks import auc, running_below
+from cohortlens.operators.ranks import auc, default_buckets, running_below
 
 MODEL_FEATURES = ["log_playtime", "log_review_len", "log_votes_up", "has_funny"]
 
@@ -45,9 +44,10 @@ def stratified_split(rows: DataFrame, id_col: str = "recommendationid", label: s
     """Add ``split`` ('train'/'test') keeping each class's test count at
     round(test_share x class size).  Depends only on ids, labels and seed."""
     h = F.xxhash64(F.col(id_col), F.lit(seed))
+    bits = max(10, default_buckets(rows).bit_length())
     keyed = rows.withColumn("_h", h)
     ranked = running_below(keyed, ["_h", id_col], {"_one": F.lit(1)},
-                           F.shiftright(F.col("_h"), 54), partition=[label])
+                           F.shiftright(F.col("_h"), 64 - bits), partition=[label])
     sizes = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))  # one row per class
     n_test = F.round(F.col("_n") * test_share)
     out = ranked.join(F.broadcast(sizes), label).withColumn(
@@ -112,14 +112,10 @@ def fixed_effects_logit(split: DataFrame, group: str = "app_id",
     params = standardize(train, features)
     prepared = (apply_standardization(train, params, features)
                 .withColumn(group, F.col(group).cast("string"))
-                .withColumns({f + "_z": F.coalesce(F.col(f + "_z"), F.lit(0.0)) for f in features})
-                .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        n_train = prepared.count()
-        reg = 1.0 / (C * n_train) if n_train else 0.0
-        model = _pipeline(features, group, reg, max_iter, tol).fit(prepared)
-    finally:
-        prepared.unpersist()
+                .withColumns({f + "_z": F.coalesce(F.col(f + "_z"), F.lit(0.0)) for f in features}))
+    n_train = prepared.count()
+    reg = 1.0 / (C * n_train) if n_train else 0.0
+    model = _pipeline(features, group, reg, max_iter, tol).fit(prepared)
     return FittedLogit(model, list(features), n_train, params)
 
 

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cohortlens.operators.matching import first_page_summary
+from cohortlens.session import run_folder
+from cohortlens.sources.io import read_table, write_table
 
 PAGE_SIZE = 80
 REVIEW_CAP = 10_000
@@ -26,11 +28,14 @@ REVIEW_CAP = 10_000
 
 def unpack_pages(pages: DataFrame) -> DataFrame:
     """One row per review object on successful pages (copies kept), with the
-    game's first-page total.  Pages are joined with the per-game summary
-    before exploding, so the exploded rows are never shuffled."""
+    game's first-page total.  The summary, one short row per game, is written
+    first, so that its size is known and the pages need not move to meet it."""
     ok = pages.where(F.col("success") == 1)
     summary = first_page_summary(pages).select(
         "app_id", F.col("summary")["total_reviews"].alias("summary_total_reviews"))
+    path = run_folder(pages.sparkSession, "page-summaries")
+    write_table(summary, path)
+    summary = read_table(pages.sparkSession, path, summary.schema)
     j = ok.select("app_id", "page_no", "reviews").join(summary, "app_id", "left")
     exploded = j.select("app_id", "page_no", "summary_total_reviews",
                         F.posexplode("reviews").alias("position", "r"))
@@ -156,10 +161,6 @@ def recent_per_group(df: DataFrame, group: str = "app_id", ts: str = "timestamp_
     rank 1 = newest.  The rank filter is pushed below the shuffle as a
     per-partition group limit, so a dominant group sends at most ``cap`` rows
     per input partition."""
-    spark = df.sparkSession
-    current = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-    if current < cap:
-        spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(cap))
     w = Window.partitionBy(group).orderBy(F.col(ts).desc_nulls_last(), F.col(tie).asc_nulls_last())
     ranked = df.select(group, tie, ts, F.row_number().over(w).alias("rank"))
     return ranked.where(F.col("rank") <= cap)

@@ -19,20 +19,26 @@ from pyspark.sql.window import Window
 from cohortlens.functions.stats import normal_upper_tail
 from cohortlens.session import work_root
 
-DEFAULT_BUCKETS = 256
+LEAST_BUCKETS = 256
+
+
+def default_buckets(df: DataFrame) -> int:
+    """Buckets grow with the shuffle partitions set for the data's size."""
+    return max(LEAST_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _ensure_checkpoint_dir(df: DataFrame) -> None:
     work_root(df.sparkSession)
 
 
-def quantile_bucket(df: DataFrame, value: str, n_buckets: int = DEFAULT_BUCKETS) -> Column:
+def quantile_bucket(df: DataFrame, value: str, n_buckets: int | None = None) -> Column:
     """Bucket index that never decreases with ``value``: the number of
     approximate quantile boundaries strictly below it.
 
     The ``n_buckets - 1`` boundaries are computed by one aggregation job and
     embedded as a literal array, as a range partitioner samples its bounds;
     their number is a parameter, not a function of the data size."""
+    n_buckets = n_buckets or default_buckets(df)
     qs = [i / n_buckets for i in range(1, n_buckets)]
     row = df.select(F.percentile_approx(F.col(value).cast("double"), qs, 10000)).first()
     bounds = sorted(set(row[0])) if row is not None and row[0] is not None else []
@@ -67,7 +73,7 @@ def running_below(df: DataFrame, order: Sequence[str], weights: dict[str, Column
 
 
 def global_rank(df: DataFrame, order: Sequence[str], name: str = "rank",
-                n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                n_buckets: int | None = None) -> DataFrame:
     """1-based row number over the whole table in ``order`` (a total order;
     the first column must be numeric)."""
     _ensure_checkpoint_dir(df)
@@ -83,7 +89,7 @@ def ranked_gaps(gaps: DataFrame, group: str = "app_id", gap: str = "gap") -> Dat
     return ranked.select(group, gap, "rank", (F.col(gap) > 0).alias("consistent"))
 
 
-def mid_ranks(df: DataFrame, value: str, name: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def mid_ranks(df: DataFrame, value: str, name: str, n_buckets: int | None = None) -> DataFrame:
     """Add the mid-rank of ``value`` (tied values share their average rank);
     rows with NULL value get NULL."""
     _ensure_checkpoint_dir(df)
@@ -94,7 +100,7 @@ def mid_ranks(df: DataFrame, value: str, name: str, n_buckets: int = DEFAULT_BUC
     return df.join(ranks, value, "left")
 
 
-def rank_sum(df: DataFrame, value: str, first: Column, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def rank_sum(df: DataFrame, value: str, first: Column, n_buckets: int | None = None) -> DataFrame:
     """Mann-Whitney U of the ``first`` sample against the rest, one row.
 
     Rows with NULL value or NULL ``first`` are left out.  u counts pairs in

@@ -54,11 +54,13 @@ def assemble_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metadata_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge freshly assembled records into the clean metadata table and write it."""
+    """Merge freshly assembled records into the clean metadata table, write it
+    whole, and return the merged fields beside price, critic score and date."""
     merged = matching.upsert_metadata(metadata(spark, tables_dir), _assembled(spark, tables_dir))
     out = run_folder(spark, "metadata-merged")
     write_table(merged, out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).select("app_id", *matching.UPSERT_FIELDS, "price_final_usd", "metacritic_score",
+                                          "release_date")
 
 
 def pending_fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.columns import rate, share
 from cohortlens.operators.ranks import spearman
 from cohortlens.plans.inputs import metadata, reviews
+from cohortlens.session import work_root
 
 
 def _store_rate() -> F.Column:
@@ -22,7 +23,8 @@ def game_rate_spearman(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .groupBy("app_id").agg(F.avg(F.col("voted_up").cast("int")).alias("rate"))
                 .where(F.col("rate").isNotNull()))
     m = metadata(spark, tables_dir).select("app_id", "is_free", "price_final_usd", "metacritic_score")
-    games = per_game.join(m, "app_id")
+    work_root(spark)
+    games = per_game.join(m, "app_id").checkpoint()  # one row per game, ranked several times
     paid = games.where(~F.col("is_free") & F.col("price_final_usd").isNotNull())
     price = spearman(paid, "rate", "price_final_usd").select(
         F.lit("price").alias("attribute"), F.col("n").alias("n_games"), "rho")

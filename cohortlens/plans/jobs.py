@@ -1,8 +1,9 @@
 """Cleaning, landing and publishing jobs that write tables.
 
-Outputs go to a fresh folder below the session's shared work folder
-(``spark.checkpoint.dir``), so concurrent or repeated runs never collide;
-each function returns the written table read back.
+Outputs go below the session's shared work folder (``spark.checkpoint.dir``).
+Cleaning writes a fresh folder per run.  Landing and publishing add to a
+lasting folder, which the caller can name: records are appended there, and
+each publication becomes one more version.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import app_id_from_file
 from cohortlens.operators.cleaning import clean_metadata, clean_reviews, quarantine
-from cohortlens.operators.contract import promote
+from cohortlens.operators.contract import REPORT_SCHEMA, ContractViolation, PublishResult, promote
 from cohortlens.plans.inputs import landed
-from cohortlens.session import run_folder
+from cohortlens.session import job_folder, run_folder
 from cohortlens.sources import schemas
 from cohortlens.sources.io import append_by_game, write_table
 
@@ -55,26 +56,34 @@ def quarantine_torn_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine(landed(spark, tables_dir, "raw_reviews"))
 
 
-def landing_append_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
+def landing_append_by_game(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Append parsed landed records as JSON lines into one folder per game and
     report how many records each game received."""
     raw = landed(spark, tables_dir, "raw_reviews").where(F.col("corrupt_record").isNull())
     fields = [f.name for f in schemas.REVIEW_RECORD.fields]
     records = raw.select(app_id_from_file("file_name").alias("app_id"), *fields)
-    folder = run_folder(spark, "landing")
-    append_by_game(records, folder)
+    append_by_game(records, folder or job_folder(spark, "landing"))
     # counted from the landed columns (a pruned scan), not by re-reading the JSON
     return records.groupBy("app_id").agg(F.count(F.lit(1)).alias("records_written"))
 
 
-def validate_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check clean reviews and metadata against the contract; publish both as
-    one new version only when no hard rule fails.  Returns every violation."""
+def publish_reviews(spark: SparkSession, tables_dir: str, root: str | None = None) -> PublishResult:
+    """Publish clean reviews and metadata as one new version below ``root``.
+
+    If a hard rule of the contract fails, nothing is written and the run ends
+    with a :class:`ContractViolation` that carries the report, so a scheduler
+    sees it as failed."""
     tables = {
         "reviews": clean_reviews(landed(spark, tables_dir, "raw_reviews")),
         "metadata": clean_metadata(landed(spark, tables_dir, "raw_metadata")),
     }
-    result = promote(tables, run_folder(spark, "published"), raise_on_failure=False)
-    if not result.ok:
-        log.warning("contract failed: nothing published")
-    return result.report
+    return promote(tables, root or job_folder(spark, "published"))
+
+
+def validate_and_publish(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """As :func:`publish_reviews`, but always return every violation."""
+    try:
+        return publish_reviews(spark, tables_dir, root).report
+    except ContractViolation as violation:
+        log.warning("%s: nothing published", violation)
+        return spark.createDataFrame(violation.report, REPORT_SCHEMA)

@@ -112,6 +112,13 @@ def daily_game_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.daily_rate(df)
 
 
+def review_bomb_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per game and day: the recommend rate against the game's own earlier
+    reviews, telling review bombs from games that are always disliked."""
+    df = reviews(spark, tables_dir, ["app_id", "timestamp_created", "voted_up"])
+    return daily.dips_against_history(df)
+
+
 def review_bomb_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per game: span of populated days, dip days and the worst day."""
     return daily.dip_summary(daily_game_rate(spark, tables_dir))

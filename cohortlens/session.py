@@ -71,6 +71,11 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def job_folder(spark: SparkSession, label: str) -> str:
+    """The lasting folder of a job below the work root; every run adds to it."""
+    return f"{work_root(spark).rstrip('/')}/{label}"
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the work root for one run of a job."""
     return f"{work_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
@@ -38,7 +39,8 @@ def read_raw_review_files(spark: SparkSession, folder: str) -> DataFrame:
     """Scan landed review JSON lines below ``folder``.
 
     Accepts both layouts: ``{app_id}_reviews.jsonl`` files and the
-    ``app_id=<id>/`` folders written by :func:`append_by_game`.  Blank lines
+    ``app_id=<id>/`` folders written by :func:`append_by_game`; other files are
+    ignored.  Blank lines
     and empty files yield nothing; a line that does not parse keeps its text
     in ``corrupt_record`` with every review field NULL.  ``file_path``,
     ``block_start`` and ``row_pos`` together follow file then line order
@@ -49,7 +51,7 @@ def read_raw_review_files(spark: SparkSession, folder: str) -> DataFrame:
     raw = (spark.read.schema(schema)
            .option("mode", "PERMISSIVE")
            .option("columnNameOfCorruptRecord", "corrupt_record")
-           .option("recursiveFileLookup", "false")
+           .option("pathGlobFilter", "{*_reviews.jsonl,part-*}")
            .json(folder))
     fields = [c for c in raw.columns if c != "app_id"]
     with_pos = raw.select(
@@ -94,8 +96,22 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append_by_game(records: DataFrame, folder: str, key: str = "app_id") -> None:
-    """Append records as UTF-8 JSON lines into one folder per ``key`` value."""
-    records.write.mode("append").partitionBy(key).json(folder)
+    """Append records as UTF-8 JSON lines into one folder per ``key`` value.
+
+    Rows of a key are brought together first, and a dominant key is split by
+    size, so folders get few files of even size."""
+    records.hint("rebalance", key).write.mode("append").partitionBy(key).json(folder)
+
+
+def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet.
+    Any other failure to read is an error and must not look like an empty table."""
+    try:
+        return read_table(spark, path, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -131,7 +147,9 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     """Newest complete version under ``root``, or None."""
     try:
         markers = spark.read.schema("version string").json(f"{root.rstrip('/')}/_versions/*")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = markers.agg(F.max("version").alias("v")).first()
     return row["v"] if row else None

@@ -21,10 +21,9 @@ replays batch N and rewrites the same folders: nothing is lost or doubled.
 Progress lives in the checkpoint folder.  Reviews of any age are kept; no
 watermark cuts off late arrivals.
 
-Step 3 needs the ids of earlier batches.  When the batch has at most
-``broadcast_limit`` ids, they are broadcast and the published id column is
-scanned once without a shuffle (a semi join); larger batches fall back to a
-shuffled anti join.
+Step 3 is an anti join against the narrow id column of earlier batches.  A
+table that was never written counts as empty; any other failure to read stops
+the batch, which is then replayed.
 """
 
 from __future__ import annotations
@@ -37,6 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.operators.cleaning import REVIEW_COLUMNS, dedup_first, quarantine, typed_reviews
 from cohortlens.sources import schemas
+from cohortlens.sources.io import read_if_present
 
 KEY = "recommendationid"
 ORDER = ("file_name", "line_no")
@@ -56,23 +56,7 @@ class IngestPaths:
             self.null_key = self.table.rstrip("/") + "_null_key"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
-def _published_keys(spark: SparkSession, table: str, before_batch: int) -> DataFrame | None:
-    if not _exists(spark, table):
-        return None
-    t = spark.read.parquet(table)
-    return t.where(F.col("batch_id") < before_batch).select(KEY)
-
-
-def process_batch(batch: DataFrame, batch_id: int, paths: IngestPaths,
-                  broadcast_limit: int = 2_000_000) -> None:
+def process_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
     spark = batch.sparkSession
     batch = batch.persist()
     try:
@@ -85,16 +69,10 @@ def process_batch(batch: DataFrame, batch_id: int, paths: IngestPaths,
         first.where(F.col(KEY).isNull()).write.mode("overwrite").parquet(
             f"{paths.null_key}/batch_id={batch_id}")
         keyed = first.where(F.col(KEY).isNotNull()).select(*REVIEW_COLUMNS)
-        published = _published_keys(spark, paths.table, batch_id)
-        if published is None:
-            new = keyed
-        elif keyed.count() <= broadcast_limit:
-            batch_keys = keyed.select(F.col(KEY).alias("_k"))
-            seen = (published.join(F.broadcast(batch_keys), F.col(KEY) == F.col("_k"), "left_semi")
-                    .select(F.col(KEY).alias("_k")).distinct())
-            new = keyed.join(F.broadcast(seen), F.col(KEY) == F.col("_k"), "left_anti")
-        else:
-            new = keyed.join(published, KEY, "left_anti")
+        published = read_if_present(spark, paths.table)
+        new = keyed
+        if published is not None:
+            new = keyed.join(published.where(F.col("batch_id") < batch_id).select(KEY), KEY, "left_anti")
         new = new.persist()
         new.write.mode("overwrite").parquet(f"{paths.table}/batch_id={batch_id}")
         daily_counts(new).write.mode("overwrite").parquet(f"{paths.daily_parts}/batch_id={batch_id}")
@@ -127,9 +105,9 @@ def start_review_ingest(spark: SparkSession, paths: IngestPaths, available_now:
 
 def _resolved_null_key(spark: SparkSession, paths: IngestPaths) -> DataFrame | None:
     """The first landed copy among the per-batch candidates without an id."""
-    if not _exists(spark, paths.null_key):
+    candidates = read_if_present(spark, paths.null_key)
+    if candidates is None:
         return None
-    candidates = spark.read.parquet(paths.null_key)
     packed = F.struct(*[F.col(o) for o in ORDER], *[F.col(c) for c in REVIEW_COLUMNS])
     first = candidates.agg(F.min(packed).alias("f")).where(F.col("f").isNotNull())
     return first.select(*[F.col(f"f.{c}").alias(c) for c in REVIEW_COLUMNS])

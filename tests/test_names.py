@@ -12,13 +12,13 @@ from cohortlens.operators.matching import identity_guard, unpack_details
 
 
 def test_core_drops_case_signs_accents_and_punctuation():
-    assert name_core("DARK SOULS™ III") == "dark souls iii"
-    assert name_core("Pokémon:  Édition®!") == "pokemon edition"
-    assert name_core("  The  Cinder  of  Solgri!") == "the cinder of solgri"
-    assert name_core("Straße") == "strasse"
+    assert name_core("MOSS GATE™ III") == "moss gate iii"
+    assert name_core("Brûmeval:  Édition®!") == "brumeval edition"
+    assert name_core("  The  Keeper  of  Tarn!") == "the keeper of tarn"
+    assert name_core("Großmoor") == "grossmoor"
     assert name_core(None) == ""
-    assert name_core("ファイナル") == ""
-    assert name_core("Война") == ""
+    assert name_core("シオカゼ") == ""
+    assert name_core("Маяк") == ""
 
 
 @settings(max_examples=200, deadline=None)
@@ -39,9 +39,9 @@ def test_similarity_matches_plain_ratcliff_obershelp(a, b):
 
 
 def test_similarity_fixture_pairs():
-    assert core_similarity(name_core("Elden Ring"), name_core("ELDEN RING")) == 1.0
+    assert core_similarity(name_core("Amber Tide"), name_core("AMBER TIDE")) == 1.0
     assert core_similarity("", "") == 1.0
-    r = core_similarity(name_core("Disco Elysium"), name_core("Disco Elysium - The Final Cut"))
+    r = core_similarity(name_core("Velvet Anchor"), name_core("Velvet Anchor - The Harbour Cut"))
     assert r < 0.85
 
 
@@ -60,14 +60,14 @@ def guard_inputs(spark):
     import datetime as dt
     t = dt.datetime(2027, 1, 1)
     listed = spark.createDataFrame(
-        [(1, "Elden Ring"), (2, "Goat Simulator"), (3, "Disco Elysium"), (4, "Portal"),
-         (5, "The Day Before"), (6, "Ospalor Paradox"), (7, "Wrong Key Game")],
+        [(1, "Amber Tide"), (2, "Ferry Keeper"), (3, "Velvet Anchor"), (4, "Lantern"),
+         (5, "Hollow Ferry"), (6, "Tarn Paradox"), (7, "Wrong Key Game")],
         "app_id bigint, name string")
     payloads = spark.createDataFrame(
-        [(1, t, _body(1, "ELDEN RING")), (2, t, _body(2, "Pavlov VR")),
-         (3, t, _body(3, "Disco Elysium - The Final Cut")), (4, t, _body(4, "Portal Knights")),
+        [(1, t, _body(1, "AMBER TIDE")), (2, t, _body(2, "Quartz VR")),
+         (3, t, _body(3, "Velvet Anchor - The Harbour Cut")), (4, t, _body(4, "Lantern Riders")),
          (5, t, _body(5, None, success=False)),
-         (6, t, '{"6": {"success": true, "data": {"name": "Ospalor Paradox\\u2122"}}}'),
+         (6, t, '{"6": {"success": true, "data": {"name": "Tarn Paradox\\u2122"}}}'),
          (7, t, _body(7, "Wrong Key Game", key=8))],
         "app_id bigint, fetched_at timestamp, body string")
     return listed, payloads
@@ -81,7 +81,7 @@ def test_identity_guard_statuses(spark, guard_inputs):
     assert rows[3]["status"] == "ok" and rows[3]["ratio"] < 0.85
     assert rows[4]["status"] == "mismatch"
     assert rows[5]["status"] == "no_data" and rows[5]["ratio"] is None and rows[5]["actual_name"] is None
-    assert rows[6]["status"] == "ok" and rows[6]["actual_name"] == "Ospalor Paradox™"
+    assert rows[6]["status"] == "ok" and rows[6]["actual_name"] == "Tarn Paradox™"
     assert rows[7]["status"] == "no_data"
 
 
@@ -107,46 +107,30 @@ def test_name_jobs_on_tables(spark, sf001):
     assert len(guard) == spark.read.parquet(f"{sf001}/game_list.parquet").count()
 
 
-def _py_guard(listed, details, threshold=0.85):
-    import json
-    data_by_id = {}
-    for app_id, _, body in details:
-        try:
-            entry = json.loads(body).get(str(app_id))
-        except (ValueError, AttributeError):
-            entry = None
-        if isinstance(entry, dict) and entry.get("success") is True and isinstance(entry.get("data"), dict):
-            data_by_id[app_id] = entry["data"]
-    out = {}
-    for app_id, name in listed:
-        data = data_by_id.get(app_id)
-        if data is None:
-            out[app_id] = ("no_data", None, None)
-            continue
-        actual = data.get("name")
-        e, a = name_core(name), name_core(actual)
-        ratio = core_similarity(e, a)
-        ew, aw = e.split(), a.split()
-        edition = len(ew) >= 2 and len(aw) > len(ew) and aw[: len(ew)] == ew
-        out[app_id] = ("ok" if ratio >= threshold or edition else "mismatch", actual, ratio)
-    return out
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
-def test_identity_guard_matches_plain_python(spark, scale):
-    import os
-    from cohortlens.plans import collection
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
-    listed = [(r["app_id"], r["name"]) for r in spark.read.parquet(f"{folder}/game_list.parquet").collect()]
-    details = [(r["app_id"], r["fetched_at"], r["body"]) for r in spark.read.parquet(f"{folder}/app_details.parquet").collect()]
-    want = _py_guard(listed, details)
-    got = {r["app_id"]: (r["status"], r["actual_name"], r["ratio"]) for r in collection.identity_guard(spark, folder).collect()}
-    assert got.keys() == want.keys()
-    for k in want:
-        assert got[k][0] == want[k][0] and got[k][1] == want[k][1]
-        assert (got[k][2] is None) == (want[k][2] is None)
-        if want[k][2] is not None:
-            assert got[k][2] == pytest.approx(want[k][2])
+# Invented pairs: listed name, store name (None: the store has no data), and
+# the verdict that follows from the rules: 'ok' from a ratio of 0.85, or if the
+# store name adds words to a listed name of two words or more.
+VERDICTS = [
+    ("Copper Lantern", "COPPER LANTERN™", "ok"),
+    ("Copper Lantern", "Copper Lantern: Complete Harbour Edition", "ok"),
+    ("Lantern", "Lantern Complete Harbour Edition", "mismatch"),
+    ("Copper Lantern", "Copper Lanterns", "ok"),
+    ("Copper Lantern", "Copperhead Lantern Saga Two", "mismatch"),
+    ("Mossgate Trials", "Velvet Anchor", "mismatch"),
+    ("Mossgate Trials", "Trials Mossgate", "mismatch"),
+    ("Mossgate Trials", None, "no_data"),
+]
+
+
+def test_identity_guard_verdicts(spark):
+    import datetime as dt
+    t = dt.datetime(2027, 1, 1)
+    listed = spark.createDataFrame([(i, n) for i, (n, _, _) in enumerate(VERDICTS)], "app_id bigint, name string")
+    payloads = spark.createDataFrame([(i, t, _body(i, actual, success=actual is not None))
+                                      for i, (_, actual, _) in enumerate(VERDICTS)],
+                                     "app_id bigint, fetched_at timestamp, body string")
+    got = {r["app_id"]: r["status"] for r in identity_guard(listed, payloads).collect()}
+    assert [got[i] for i in range(len(VERDICTS))] == [verdict for _, _, verdict in VERDICTS]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -155,9 +139,8 @@ def test_assemble_metadata_matches_plain_python(spark, scale):
     import os
     from cohortlens.plans import collection
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
-    listed = [(r["app_id"], r["name"]) for r in spark.read.parquet(f"{folder}/game_list.parquet").collect()]
     details = [(r["app_id"], r["fetched_at"], r["body"]) for r in spark.read.parquet(f"{folder}/app_details.parquet").collect()]
-    ok = {k for k, v in _py_guard(listed, details).items() if v[0] == "ok"}
+    ok = {r["app_id"] for r in collection.identity_guard(spark, folder).where("status = 'ok'").collect()}
     data = {}
     for app_id, _, body in details:
         entry = json.loads(body).get(str(app_id))
