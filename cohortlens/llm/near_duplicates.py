@@ -34,6 +34,7 @@ SHINGLE_WORDS = 5
 COORDINATES = 126
 BAND_ROWS = 6
 DOCS_AT_ONCE = 64
+LEADERS = 8  # texts per band group and turn that the others are compared with
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -97,15 +98,17 @@ def signatures(sets: list[np.ndarray], coordinates: int = COORDINATES) -> np.nda
 
 
 def bands(text: Column) -> Column:
-    """One hash per band of the signature (NULL for texts without a word)."""
+    """One hash per band of the signature (NULL for texts without a word).
+    The hash covers the band's position, so it names the band as well."""
 
     @F.arrow_udf("array<bigint>")
     def hashed(texts: pa.Array) -> pa.Array:
         out: list[np.ndarray | None] = []
+        place = np.arange(COORDINATES // BAND_ROWS, dtype=np.uint64)
         for at in range(0, len(texts), DOCS_AT_ONCE):
             sets = [shingle_units(t.as_py()) for t in texts.slice(at, DOCS_AT_ONCE)]
-            found = signatures([s for s in sets if len(s)]).reshape(-1, COORDINATES // BAND_ROWS, BAND_ROWS)
-            joined = np.zeros(found.shape[:2], np.uint64)
+            found = signatures([s for s in sets if len(s)]).reshape(-1, len(place), BAND_ROWS)
+            joined = np.tile(mix(place + np.uint64(1)), (len(found), 1))
             for k in range(BAND_ROWS):
                 joined = mix(joined + found[:, :, k] + np.uint64(k + 1))
             rows = iter(joined.view(np.int64))
@@ -116,18 +119,23 @@ def bands(text: Column) -> Column:
 
 
 def shingle_set(text: Column) -> Column:
-    @F.arrow_udf("array<bigint>")
+    """The units of a text's shingles, folded to 32 bits to halve what moves.
+    Two sets of n and m units then seem to share n * m / 2**32 units too many:
+    less than one for texts under 65,000 words, 0.02% of a million words."""
+
+    @F.arrow_udf("array<int>")
     def units(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_units(t.as_py()).view(np.int64) for t in texts], pa.list_(pa.int64()))
+        return pa.array([(shingle_units(t.as_py()) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                         for t in texts], pa.list_(pa.int32()))
 
     return units(text)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) of text keys whose weighted Jaccard similarity reaches the
-    threshold, by their full shingle sets (key, units)."""
-    both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("units").alias("_x")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("units").alias("_y")), "b"))
+    """Pairs (a, b) of text numbers whose weighted Jaccard similarity reaches
+    the threshold, by their full shingle sets (node, units)."""
+    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("units").alias("_x")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("units").alias("_y")), "b"))
     shared = F.size(F.array_intersect("_x", "_y"))
     return both.where(shared >= threshold * (F.size("_x") + F.size("_y") - shared)).select("a", "b")
 
@@ -142,63 +150,59 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     row of ``docs``, whose other columns are ignored."""
     key = F.unhex(F.md5("text"))
     signed = saved(docs.select("doc_id", key.alias("key"), bands(F.col("text")).alias("bands")), "signatures")
-    # one document stands for all rows with its text
-    chosen = signed.where("bands is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    grouped = saved(
-        signed.join(chosen, ["doc_id", "key"], "left_semi")
-        .select("doc_id", "key", F.posexplode("bands").alias("band", "value"))
-        .join(_shared_bands(signed), ["band", "value"], "left_semi").distinct(), "bands")
-    # texts move once, and only those that share a band go on as shingle sets
-    sets = saved(docs.select("doc_id", "text", key.alias("key"))
-                 .join(grouped.select("doc_id", "key").distinct(), ["doc_id", "key"], "left_semi")
-                 .select("key", shingle_set(F.col("text")).alias("units")).dropDuplicates(["key"]), "shingles")
-    grouped = grouped.drop("doc_id")
-    links = saved(_verified(_leader_pairs(grouped, 0), sets, threshold), "near-links")
+    # every different text gets a number, which the written file makes lasting
+    texts = saved(signed.where("bands is not null").groupBy("key")
+                  .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"))
+                  .withColumn("node", F.monotonically_increasing_id()), "texts")
+    banded = texts.select("node", F.explode("bands").alias("band"))
+    groups = banded.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("_last"))
+    grouped = saved(banded.join(groups.where("leader < _last").drop("_last"), "band"), "bands")
+    # only texts that share a band go on as shingle sets
+    met = texts.join(grouped.select("node").distinct(), "node", "left_semi").select("doc_id", "key", "node")
+    sets = saved(docs.select("doc_id", "text", key.alias("key")).join(saved(met, "met"), ["doc_id", "key"])
+                 .select("node", "text").dropDuplicates(["node"])
+                 .select("node", shingle_set(F.col("text")).alias("units")), "shingles")
+    # first each text meets one leader; most near copies are joined by that
+    pairs = grouped.where("leader < node").groupBy(F.col("node").alias("a")).agg(F.min("leader").alias("b"))
+    links = saved(_verified(pairs, sets, threshold), "near-links")
     roots = saved(components(links), "near-roots")
+    grouped = grouped.drop("leader")
     turn = 0
     while True:
         turn += 1
-        rooted = (grouped.join(roots.withColumnRenamed("node", "key"), "key", "left")
-                  .withColumn("root", F.coalesce("root", "key")))
-        pairs = saved(_leader_pairs(rooted, turn), "near-pairs")
-        found = saved(_verified(pairs, sets, threshold), "near-links")
+        # groups within one component are settled for good
+        rooted = (grouped.select("node", "band").join(roots, "node", "left")
+                  .withColumn("root", F.coalesce("root", "node")))
+        unsettled = rooted.groupBy("band").agg((F.min("root") < F.max("root")).alias("_open")).where("_open")
+        grouped = saved(rooted.join(unsettled, "band", "left_semi"), "bands")
+        found = saved(_verified(_leader_pairs(grouped, turn), sets, threshold), "near-links")
         if found.isEmpty():
             break
         links = links.union(found)
         roots = saved(components(links), "near-roots")
-    named = (signed.select("doc_id", "key", F.col("bands").isNull().alias("wordless"))
-             .join(roots.withColumnRenamed("node", "key"), "key", "left")
-             .withColumn("root", F.coalesce("root", "key")))
-    classes = (named.where("not wordless").groupBy("root")
-               .agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size")))
-    return (named.where("not wordless").join(classes, "root").select("doc_id", "class_id", "class_size")
-            .union(named.where("wordless").select("doc_id", "doc_id", F.lit(1).cast("bigint"))))
-
-
-def _shared_bands(signed: DataFrame) -> DataFrame:
-    """Band values that at least two different texts have."""
-    return (signed.select("key", F.posexplode("bands").alias("band", "value")).groupBy("band", "value")
-            .agg(F.min("key").alias("_a"), F.max("key").alias("_b")).where("_a < _b").select("band", "value"))
+    named = (texts.select("key", "node", "doc_id", "copies").join(roots, "node", "left")
+             .withColumn("root", F.coalesce("root", "node")))
+    classes = named.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"))
+    named = named.join(classes, "root").select("key", "class_id", "class_size")
+    return (signed.where("bands is not null").select("doc_id", "key").join(named, "key")
+            .select("doc_id", "class_id", "class_size")
+            .union(signed.where("bands is null").select("doc_id", "doc_id", F.lit(1).cast("bigint"))))
 
 
 def _leader_pairs(grouped: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each text with the leader of every band group it is in.
-
-    The leader is the text with the least seeded hash.  The order is the same
-    for all bands, so near copies that share many bands mostly share their
-    leader too, and a group of any size costs few comparisons per text.  If
-    ``root`` is given, only pairs that would join two components remain."""
-    rooted = "root" in grouped.columns
-    place = F.struct(F.xxhash64("key", F.lit(turn)), "key", *(["root"] if rooted else []))
-    leaders = grouped.groupBy("band", "value").agg(F.min(place).alias("_leader"), *(
-        [(F.min("root") < F.max("root")).alias("_several")] if rooted else []))
-    if rooted:
-        leaders = leaders.where("_several")
-    met = grouped.join(leaders, ["band", "value"])
-    if rooted:
-        met = met.where(F.col("root") != F.col("_leader.root"))
-    return (met.select(F.greatest("key", "_leader.key").alias("a"), F.least("key", "_leader.key").alias("b"))
-            .where("a > b").distinct())
+    """Pairs of each text with the leaders of every band group it is in, where
+    that would join two components (node, band, root).
+
+    A group is dealt into slots, and the text with the least seeded hash leads
+    its slot.  The order is the same for all bands, so near copies that share
+    many bands mostly share their leaders too, and a group of any size costs a
+    fixed number of comparisons per text."""
+    order = F.xxhash64("node", F.lit(turn))
+    leaders = (grouped.groupBy("band", F.pmod(order, F.lit(LEADERS)).alias("_slot"))
+               .agg(F.min(F.struct(order.alias("_order"), "node", "root")).alias("_leader"))
+               .select(F.col("band").alias("_band"), "_leader"))
+    met = grouped.join(leaders, (F.col("band") == F.col("_band")) & (F.col("root") != F.col("_leader.root")))
+    return met.select(F.greatest("node", "_leader.node").alias("a"), F.least("node", "_leader.node").alias("b")).distinct()
 
 
 def one_per_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
