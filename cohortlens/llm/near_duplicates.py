@@ -34,7 +34,7 @@ SHINGLE_WORDS = 5
 COORDINATES = 126
 BAND_ROWS = 6
 DOCS_AT_ONCE = 64
-LEADERS = 8  # texts per band group and turn that the others are compared with
+LEADERS = 16  # texts per band group and turn that the others are compared with
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -134,10 +134,14 @@ def shingle_set(text: Column) -> Column:
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs (a, b) of text numbers whose weighted Jaccard similarity reaches
     the threshold, by their full shingle sets (node, units)."""
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("units").alias("_x")), "a")
+    # comparing is the work here, not reading: spread small pair tables as well
+    spread = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
+    both = (spread.join(sets.select(F.col("node").alias("a"), F.col("units").alias("_x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("units").alias("_y")), "b"))
-    shared = F.size(F.array_intersect("_x", "_y"))
-    return both.where(shared >= threshold * (F.size("_x") + F.size("_y") - shared)).select("a", "b")
+    n, m = F.size("_x"), F.size("_y")
+    # shared / (n + m - shared) >= threshold, solved for the number of shared units
+    enough = (n + m) * (threshold / (1 + threshold)) - 1e-6
+    return both.where((F.least(n, m) >= enough) & (F.size(F.array_intersect("_x", "_y")) >= enough)).select("a", "b")
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
