@@ -41,3 +41,17 @@ def components(links: DataFrame) -> DataFrame:
         edges = saved(_star(_star(edges, large=True), large=False), "links")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         edges.select("b", "b").distinct())
+
+
+def merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` of the graph behind ``roots`` (node, root) with further
+    ``links`` (a, b).  Only the graph of old components is walked, so the work
+    goes with the new links and not with all earlier ones."""
+    ends = links
+    for end in ("a", "b"):
+        known = roots.select(F.col("node").alias(end), F.col("root").alias("_root"))
+        ends = ends.join(known, end, "left").withColumn(end, F.coalesce("_root", end)).drop("_root")
+    moves = components(ends.select("a", "b"))
+    moved = (roots.join(moves.select(F.col("node").alias("root"), F.col("root").alias("_to")), "root", "left")
+             .select("node", F.coalesce("_to", "root").alias("root")))
+    return moved.union(moves.join(roots, "node", "left_anti"))

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.common import WORD, saved
-from cohortlens.llm.graph import components
+from cohortlens.llm.graph import components, merged
 
 WORDS = re.compile(WORD)
 SHINGLE_WORDS = 5
@@ -168,8 +168,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
                  .select("node", shingle_set(F.col("text")).alias("units")), "shingles")
     # first each text meets one leader; most near copies are joined by that
     pairs = grouped.where("leader < node").groupBy(F.col("node").alias("a")).agg(F.min("leader").alias("b"))
-    links = saved(_verified(pairs, sets, threshold), "near-links")
-    roots = saved(components(links), "near-roots")
+    roots = saved(components(_verified(pairs, sets, threshold)), "near-roots")
     grouped = grouped.drop("leader")
     turn = 0
     while True:
@@ -182,8 +181,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         found = saved(_verified(_leader_pairs(grouped, turn), sets, threshold), "near-links")
         if found.isEmpty():
             break
-        links = links.union(found)
-        roots = saved(components(links), "near-roots")
+        roots = saved(merged(roots, found), "near-roots")
     named = (texts.select("key", "node", "doc_id", "copies").join(roots, "node", "left")
              .withColumn("root", F.coalesce("root", "node")))
     classes = named.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"))

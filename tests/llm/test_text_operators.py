@@ -112,6 +112,14 @@ def test_components_of_chains_and_stars(spark):
     assert got == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 140), 100)}
 
 
+def test_links_merge_known_components(spark):
+    earlier = [(1, 2), (3, 4), (4, 5), (8, 9)]
+    further = [(5, 2), (9, 20), (30, 31)]
+    roots = graph.components(spark.createDataFrame(earlier, "a int, b int"))
+    got = graph.merged(roots, spark.createDataFrame(further, "a int, b int")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 1), (8, 8), (9, 8), (20, 8), (30, 30), (31, 30)]
+
+
 def test_radius_search_finds_all_and_only_matches(spark):
     draw = random.Random(3)
     prints = [draw.getrandbits(64) for _ in range(40)]
