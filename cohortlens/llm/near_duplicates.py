@@ -13,7 +13,8 @@ about one hash per shingle plus a fixed number of darts.
 Signatures are cut into bands, and documents that share a band are candidates.
 Inside a band's group, documents are compared with elected leaders rather than
 with each other, and each comparison is checked on the full shingle sets.
-Leaders differ between rounds; rounds go on while they find links.
+Leaders differ between rounds; rounds go on while they find links.  In a large
+group whose texts are barely similar enough, the last links can be missed.
 """
 
 from __future__ import annotations
