@@ -13,8 +13,10 @@ about one hash per shingle plus a fixed number of darts.
 Signatures are cut into bands, and documents that share a band are candidates.
 Inside a band's group, documents are compared with elected leaders rather than
 with each other, and each comparison is checked on the full shingle sets.
-Leaders differ between rounds; rounds go on while they find links.  In a large
-group whose texts are barely similar enough, the last links can be missed.
+Leaders differ between rounds; rounds go on while they find many links.  The groups
+that still hold several components are then finished by an exact join: two
+similar texts always share one of their rarest shingles, so texts are compared
+where they share such a one, which no common template or passage is.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ COORDINATES = 126
 BAND_ROWS = 6
 DOCS_AT_ONCE = 64
 LEADERS = 16  # texts per band group and turn that the others are compared with
+MOST_PER_LINK = 10_000  # turns end when they find fewer links than one per so many group members
+RARITY_CELLS = 1 << 18  # shingles are counted in so many cells to tell rare from common ones
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -132,6 +136,12 @@ def shingle_set(text: Column) -> Column:
     return units(text)
 
 
+def _least_shared(n: Column, m: Column, threshold: float) -> Column:
+    """shared / (n + m - shared) >= threshold, solved for the number of shared
+    units."""
+    return (n + m) * (threshold / (1 + threshold)) - 1e-6
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs (a, b) of text numbers whose weighted Jaccard similarity reaches
     the threshold, by their full shingle sets (node, units)."""
@@ -140,8 +150,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     both = (spread.join(sets.select(F.col("node").alias("a"), F.col("units").alias("_x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("units").alias("_y")), "b"))
     n, m = F.size("_x"), F.size("_y")
-    # shared / (n + m - shared) >= threshold, solved for the number of shared units
-    enough = (n + m) * (threshold / (1 + threshold)) - 1e-6
+    enough = _least_shared(n, m, threshold)
     return both.where((F.least(n, m) >= enough) & (F.size(F.array_intersect("_x", "_y")) >= enough)).select("a", "b")
 
 
@@ -170,18 +179,18 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     # first each text meets one leader; most near copies are joined by that
     pairs = grouped.where("leader < node").groupBy(F.col("node").alias("a")).agg(F.min("leader").alias("b"))
     roots = saved(components(_verified(pairs, sets, threshold)), "near-roots")
-    grouped = grouped.drop("leader")
-    turn = 0
-    while True:
+    grouped = _unsettled(grouped, roots)
+    turn, many = 0, True
+    while many:
         turn += 1
-        # groups within one component are settled for good
-        rooted = (grouped.select("node", "band").join(roots, "node", "left")
-                  .withColumn("root", F.coalesce("root", "node")))
-        unsettled = rooted.groupBy("band").agg((F.min("root") < F.max("root")).alias("_open")).where("_open")
-        grouped = saved(rooted.join(unsettled, "band", "left_semi"), "bands")
         found = saved(_verified(_leader_pairs(grouped, turn), sets, threshold), "near-links")
-        if found.isEmpty():
-            break
+        n_found = found.count()
+        many = n_found * MOST_PER_LINK > grouped.count()  # the exact join finds the last few for less
+        if n_found:
+            roots = saved(merged(roots, found), "near-roots")
+            grouped = _unsettled(grouped, roots)
+    found = saved(_verified(_rare_pairs(grouped, sets, threshold), sets, threshold), "near-links")
+    if not found.isEmpty():
         roots = saved(merged(roots, found), "near-roots")
     named = (texts.select("key", "node", "doc_id", "copies").join(roots, "node", "left")
              .withColumn("root", F.coalesce("root", "node")))
@@ -192,6 +201,15 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
             .union(signed.where("bands is null").select("doc_id", "doc_id", F.lit(1).cast("bigint"))))
 
 
+def _unsettled(grouped: DataFrame, roots: DataFrame) -> DataFrame:
+    """The band groups (node, band, root) that hold several components; the
+    others are settled for good."""
+    rooted = (grouped.select("node", "band").join(roots, "node", "left")
+              .withColumn("root", F.coalesce("root", "node")))
+    unsettled = rooted.groupBy("band").agg((F.min("root") < F.max("root")).alias("_open")).where("_open")
+    return saved(rooted.join(unsettled, "band", "left_semi"), "bands")
+
+
 def _leader_pairs(grouped: DataFrame, turn: int) -> DataFrame:
     """Pairs of each text with the leaders of every band group it is in, where
     that would join two components (node, band, root).
@@ -208,6 +226,55 @@ def _leader_pairs(grouped: DataFrame, turn: int) -> DataFrame:
     return met.select(F.greatest("node", "_leader.node").alias("a"), F.least("node", "_leader.node").alias("b")).distinct()
 
 
+def rarest_units(units: Column, seen: np.ndarray, threshold: float) -> Column:
+    """The units of a set of which a similar set must share one, as (unit,
+    left): rare ones first by the counts ``seen``, and how many units are left
+    from there on.
+
+    A similar set shares at least ``threshold`` of the units.  In one order for
+    all sets, the first shared unit therefore comes before the rest runs out,
+    and no more than the rest of either set can be shared."""
+
+    @F.arrow_udf("array<struct<unit:int,left:int>>")
+    def rarest(sets: pa.Array) -> pa.Array:
+        found, ends = [], [0]
+        for one in sets:
+            own = one.values.to_numpy()
+            own = own[np.lexsort((own, seen[own & (RARITY_CELLS - 1)]))]
+            left = np.arange(len(own), 0, -1, dtype=np.int32)
+            keep = left >= threshold * len(own) - 1e-3
+            found.append((own[keep], left[keep]))
+            ends.append(ends[-1] + int(keep.sum()))
+        unit, left = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int32)]) for i in (0, 1))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+            [pa.array(unit), pa.array(left)], names=["unit", "left"]))
+
+    return rarest(units)
+
+
+def _rare_pairs(grouped: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Every pair of texts of unsettled band groups (node, band, root) that can
+    reach the threshold and would join two components."""
+    texts = grouped.select("node", "root").distinct()
+    texts = saved(texts.join(texts.groupBy("root").agg(F.count(F.lit(1)).alias("weight")), "root")
+                  .join(sets, "node"), "unsettled")
+    cell = F.col("unit").bitwiseAND(F.lit(RARITY_CELLS - 1))
+    counts = texts.select(F.explode("units").alias("unit")).groupBy(cell.alias("cell")).count().toArrow()
+    seen = np.zeros(RARITY_CELLS, np.int64)
+    seen[counts["cell"].to_numpy()] = counts["count"].to_numpy()
+    keys = saved(texts.select("node", "root", "weight", F.size("units").alias("size"),
+                              F.inline(rarest_units(F.col("units"), seen, threshold))), "rare-shingles")
+    # of two components, one is not the largest that has the shingle: its texts look for the others
+    largest = (keys.groupBy("unit").agg(F.max(F.struct("weight", "root"))["root"].alias("largest"),
+                                        (F.min("root") < F.max("root")).alias("_open")).where("_open").drop("_open"))
+    keys = keys.drop("weight")
+    seekers = keys.join(largest, "unit").where("root != largest").select(
+        F.col("unit").alias("_unit"), *[F.col(c).alias(f"_{c}") for c in ("node", "root", "size", "left")])
+    met = keys.join(seekers, (F.col("unit") == F.col("_unit")) & (F.col("root") != F.col("_root"))
+                    & (F.least("left", "_left") >= _least_shared(F.col("size"), F.col("_size"), threshold)))
+    return met.select(F.greatest("node", "_node").alias("a"), F.least("node", "_node").alias("b")).distinct()
+
+
 def one_per_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` without near duplicates: the row with the least id of each
     class stays (one row if that id repeats with the same text)."""

@@ -99,6 +99,25 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.one_per_class(table(spark, texts)).count() == len(set(root))
 
 
+def test_near_duplicates_inside_a_large_template_family(spark):
+    # all texts share a long passage and are 0.75 alike; every tenth has a partner at 0.82
+    passage, texts = prose(1, 304), []
+    for i in range(900):
+        own = prose(1000 + i, 46).split()
+        texts.append(f"{passage} {' '.join(own)}")
+        if i % 10 == 0:
+            texts.append(f"{passage} {' '.join(own[:18])} {prose(5000 + i, 28)}")
+    sets = [near_duplicates.shingle_units(t) for t in texts]
+    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    held = np.zeros((len(sets), codes.max() + 1), np.float32)
+    held[np.repeat(np.arange(len(sets)), [len(s) for s in sets]), codes] = 1
+    shared, size = held @ held.T, held.sum(1)
+    alike = np.argwhere(np.triu(shared >= 0.8 * (size[:, None] + size - shared), 1))
+    assert len(alike) == 90 and (np.diff(alike) == 1).all()
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(table(spark, texts)).collect()}
+    assert got == dict(enumerate(range(len(texts)))) | {int(b): int(a) for a, b in alike}
+
+
 def test_signatures_agree_as_often_as_sets_overlap():
     shared, a, b = (np.arange(n, n + 300, dtype=np.uint64) for n in (0, 1000, 2000))
     x, y = near_duplicates.signatures([np.r_[shared, a], np.r_[shared, b]], 4000)
