@@ -4,16 +4,20 @@ Each rule compares one measure of a text with a cutoff.  Judged documents
 serve as holdout: for a candidate cutoff, the rule's false rejections among
 the good ones follow a binomial law, whose exact (Clopper-Pearson) upper bound
 limits the true rate.  Per stratum and rule, the strictest cutoff is used for
-which this bound stays at or below the allowed rate.  The error probability is
-divided by the number of all tests (strata x rules x cutoffs), so with
-probability ``1 - error`` no chosen cutoff breaks its limit anywhere.  A
-stratum with too few judged documents certifies no cutoff and rejects nothing.
+which this bound stays at or below the allowed rate.  Cutoffs are tested from
+the loosest to the strictest, up to the first failure, so only the first wrong
+one can do harm and the error probability is divided by strata x rules alone:
+with probability ``1 - error`` no chosen cutoff breaks its limit anywhere.  A
+stratum with too few judged documents certifies no cutoff and rejects nothing;
+a warning in the log names it.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 from functools import reduce
+from itertools import takewhile
 from math import lgamma, log
 from operator import or_
 
@@ -24,6 +28,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.common import WORD, saved
 
+LOG = logging.getLogger(__name__)
 WORDS = re.compile(WORD)
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -103,24 +108,26 @@ def choose_cutoffs(judged: DataFrame, stratum: str, limit: float, error: float,
     hits = [F.count_if(F.expr(RULES[name]) > cut).alias(f"{name}_{i}")
             for name, cuts in candidates.items() for i, cut in enumerate(cuts)]
     rows = judged.where("good").groupBy(stratum).agg(F.count(F.lit(1)).alias("_n"), *hits).collect()
-    tests = max(1, len(rows) * len(hits))
+    sequences = max(1, len(rows) * len(RULES))
     chosen = {}
     for row in rows:
         for name, cuts in candidates.items():
-            passing = [cut for i, cut in enumerate(cuts)
-                       if certified(row["_n"], row[f"{name}_{i}"], limit, error / tests)]
+            loosest_first = reversed(range(len(cuts)))
+            passing = list(takewhile(lambda i: certified(row["_n"], row[f"{name}_{i}"], limit, error / sequences),
+                                     loosest_first))
             if passing:
-                chosen[row[stratum], name] = min(passing)
+                chosen[row[stratum], name] = cuts[passing[-1]]
     return chosen
 
 
 def filtered(docs: DataFrame, judgements: DataFrame, stratum: str = "lang",
-             limit: float = 0.005, error: float = 0.05) -> DataFrame:
+             limit: float = 0.02, error: float = 0.05) -> DataFrame:
     """Per document: its measures, ``base_failed`` and ``kept``.
 
     ``judgements`` (doc_id, quality) marks good documents with 1; NULLs are
     left out.  ``limit`` is the allowed rate of good documents that one rule
-    rejects within a stratum.  Texts under 50 words or mostly made of repeated
+    rejects within a stratum; 2% can be certified from about 300 good documents
+    on.  Texts under 50 words or mostly made of repeated
     windows fail the base rules and are never kept.  A NULL stratum is a
     stratum of its own."""
     spark = docs.sparkSession
@@ -130,8 +137,11 @@ def filtered(docs: DataFrame, judgements: DataFrame, stratum: str = "lang",
                                  | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))), "measures")
     good = judgements.where("quality is not null").select("doc_id", (F.col("quality") == 1).alias("good"))
     chosen = choose_cutoffs(measured.where(~F.col("base_failed")).join(good, "doc_id"), "_stratum", limit, error)
+    certain = {value for value, _ in chosen}
+    if bare := [row[0] for row in measured.select("_stratum").distinct().collect() if row[0] not in certain]:
+        LOG.warning("no certified cutoff, only the base rules apply: %s in %s", stratum, bare)
     cuts = spark.createDataFrame(
-        [(value, *[chosen.get((value, name)) for name in RULES]) for value in {v for v, _ in chosen}],
+        [(value, *[chosen.get((value, name)) for name in RULES]) for value in certain],
         "_value string, " + ", ".join(f"_cut_{name} double" for name in RULES))
     beyond = [F.coalesce(F.expr(rule) > F.col(f"_cut_{name}"), F.lit(False)) for name, rule in RULES.items()]
     rejected = reduce(or_, beyond)

@@ -172,6 +172,15 @@ def test_exact_bound_certifies_a_cutoff():
     assert not rules.certified(20, 0, 0.02, 0.05)
 
 
+def test_every_language_with_300_good_texts_gets_cutoffs(spark, caplog):
+    rows = [(i, prose(i, 60) + " #" * (40 * (i % 8 == 0)), f"l{i % 3}") for i in range(1080)] + [(2000, prose(1, 60), "rare")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    judged = docs.where("doc_id < 2000").select("doc_id", (F.col("doc_id") % 8 != 0).cast("int").alias("quality"))
+    kept = {r["doc_id"] for r in rules.filtered(docs, judged).where("kept").collect()}
+    assert not any(i % 8 == 0 for i in kept - {2000}) and len(kept) >= 0.92 * 945
+    assert "['rare']" in caplog.text
+
+
 def test_repeated_words_are_counted_once():
     for seed in range(60):
         draw = random.Random(seed)
