@@ -4,14 +4,15 @@ Direct identifiers (e-mail and IP addresses, card and phone numbers) are found
 by pattern and check digit.  Removing them is not enough where a word next to
 them says the same: a name that stands beside one phone number, and hardly
 anywhere else, discloses it.  Word counts over the corpus measure that.  With
-p estimated from all documents,
+p estimated from all different texts,
 
     disclosure = log(p(entity, term) / (p(entity) p(term))) / -log p(entity)
 
 is 0 for an unrelated term and 1 for one that never occurs without the entity.
 Terms above a first threshold are generalised to their class, above a second
-one removed, wherever they occur.  A term needs several contexts that differ
-to be judged, so the rare words of a single text and its copies are left alone.
+one removed, wherever they occur.  All counts are of different texts.  A term
+needs several texts that differ, beside the entity or away from it, to be
+judged, so the rare words of a single text and its copies are left alone.
 
 Everything runs in DataFrame functions.  Positions are code points, end
 exclusive.  NULL texts count as empty.
@@ -38,6 +39,8 @@ MARKS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 TERM = r"[\p{L}\p{N}]{2,}"
 TERM_EDGE = r"[\p{L}\p{N}]"
 SPAN = "struct<start:int,rank:int,kind:string,end:int,value:string>"
+SKETCH = 64  # words that stand for a text when texts are compared
+LEAST_FAR = 8  # words outside the contexts, per text, that can tell texts apart
 DOUBLED_DIGIT = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
 
@@ -99,14 +102,15 @@ def with_identifiers(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_base", F.array_sort(F.filter(F.concat(*found), is_valid))).drop(*found)
 
 
-def disclosing_terms(found: DataFrame, threshold: float = 0.5, least_contexts: int = 3,
+def disclosing_terms(found: DataFrame, threshold: float = 0.5, least_texts: int = 3,
                      most_sameness: float = 0.5, context_chars: int = 80) -> DataFrame:
     """(term, disclosure) of terms that give some entity away.
 
     ``found`` is the result of :func:`with_identifiers`.  A context is the
-    text around an identifier; equal contexts count once, and an entity whose
-    contexts share most of their words is known from one text only, which
-    says nothing about its words."""
+    text around an identifier.  Equal texts count once.  An entity whose texts
+    share most of their words, both in its contexts and outside of them, is
+    known from edited copies of one text, which say nothing about its words.  A
+    contact block that recurs in different texts is no such copy."""
     entity = F.when(F.col("_s.kind") == "email", F.lower("_s.value")).when(
         F.col("_s.kind") == "ip", F.col("_s.value")).otherwise(digits(F.col("_s.value")))
     before = F.substring("text", F.greatest(F.col("_s.start") + 1 - context_chars, F.lit(1)),
@@ -114,27 +118,39 @@ def disclosing_terms(found: DataFrame, threshold: float = 0.5, least_contexts: i
     after = F.substring("text", F.col("_s.end") + 1, F.lit(context_chars))
     # words cut at the window's edge are not whole terms
     around = F.concat(F.regexp_replace(before, r"^\S+", ""), F.lit(" "), F.regexp_replace(after, r"\S+$", ""))
-    contexts = (found.select("text", F.explode("_base").alias("_s"))
-                .select(entity.alias("entity"), around.alias("context")).distinct())
+    key = F.md5(F.coalesce("text", F.lit("")))
+    words_of = lambda text: F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))
+    hashes = lambda words: F.transform(words, lambda word: F.xxhash64(word))
+    # the least hashes stand for the words of a text, however long it is
+    sketch = F.slice(F.array_sort(hashes(words_of(F.col("text")))), 1, SKETCH)
+    contexts = (found.where(F.size("_base") > 0).select("text", key.alias("key"), sketch.alias("sketch"), "_base")
+                .select("text", "key", "sketch", F.explode("_base").alias("_s"))
+                .select("key", entity.alias("entity"), words_of(around).alias("near"), "sketch")
+                .select("key", "entity", "near", F.array_except("sketch", hashes(F.col("near"))).alias("far")).distinct())
     contexts = saved(contexts, "contexts")
-    terms_of = lambda text: F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))).alias("term")
-    together = saved(contexts.select("entity", terms_of(F.col("context"))).groupBy("entity", "term")
-                     .agg(F.count(F.lit(1)).alias("n_both")), "together")
-    # chance that a word of one context is also in another one of the entity:
-    # near 1 if the contexts are edited copies of one text
+    per_entity = (contexts.groupBy("entity").agg(F.count_distinct("key").alias("n_entity"))
+                  .where(F.col("n_entity") >= least_texts))
+    contexts = contexts.join(per_entity, "entity")
+
+    def counted(words: str) -> DataFrame:
+        return (contexts.select("entity", "n_entity", "key", F.explode(words).alias("term")).distinct()
+                .groupBy("entity", "n_entity", "term").agg(F.count(F.lit(1)).alias("n_both")))
+
+    # chance that a word of one text is also in another one of the entity
     sameness = F.sum(F.col("n_both") * (F.col("n_both") - 1)) / F.sum("n_both") / (F.col("n_entity") - 1)
-    per_entity = (contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-                  .where(F.col("n_entity") >= least_contexts))
-    per_entity = (together.join(per_entity, "entity").groupBy("entity", "n_entity")
-                  .agg(sameness.alias("sameness")).where(F.col("sameness") <= most_sameness))
-    together = saved(together.where(F.col("n_both") >= least_contexts).join(per_entity, "entity"), "together")
+    together = saved(counted("near"), "together")
+    near = together.groupBy("entity", "n_entity").agg(sameness.alias("sameness"))
+    far = (counted("far").groupBy("entity", "n_entity").agg(sameness.alias("sameness"), F.sum("n_both").alias("_words"))
+           .where(F.col("_words") >= LEAST_FAR * F.col("n_entity")).drop("_words"))
+    differing = near.union(far).where(F.col("sameness") <= most_sameness).select("entity").distinct()
+    together = saved(together.where(F.col("n_both") >= least_texts).join(differing, "entity", "left_semi"), "together")
     if together.isEmpty():
         return together.select("term", F.lit(0.0).alias("disclosure"))
     terms = together.select("term").distinct()
-    # only documents' words that are in question are counted, over all documents
-    per_term = (found.select(terms_of(F.col("text"))).join(terms, "term", "left_semi")
-                .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
-    total = F.lit(float(max(2, found.count())))
+    # only words that are in question are counted, over all different texts
+    per_term = (found.select(key.alias("key"), F.explode(words_of(F.col("text"))).alias("term"))
+                .join(terms, "term", "left_semi").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
+    total = F.lit(float(max(2, found.select(key).distinct().count())))
     shared = F.least(F.col("n_both"), F.col("n_term"))
     entity_share = F.least(F.col("n_entity") / total, F.lit(0.5))
     disclosure = F.log(shared / F.col("n_term") / entity_share) / -F.log(entity_share)

@@ -165,6 +165,25 @@ def test_a_name_beside_one_number_is_disclosing(spark):
     assert clean[6:] == texts[6:]
 
 
+def test_copies_of_a_text_do_not_hide_a_disclosing_name(spark):
+    # made-up sentences, one of them copied many times
+    texts = [f"w{i} x{i} caller Zanzibor v{i} at +1 555 010 9900 t{i} u{i} now" for i in range(6)]
+    texts += [f"caller {prose(i, 12)} now at" for i in range(80)] + texts[:1] * 999
+    clean = privacy.sanitised(table(spark, texts))
+    assert clean.where(F.contains("text", F.lit("Zanzibor"))).count() == 0
+
+
+def test_a_fixed_signature_in_different_texts_is_disclosing(spark):
+    # a made-up contact block below different texts, and edited copies of one text with another block
+    block = "\nZanzibor Quellmann, Harbour Lane, z.q@mail.example"
+    copied = prose(500, 60)
+    texts = [prose(i, 60) + block for i in range(8)] + [prose(100 + i, 60) for i in range(200)]
+    texts += [f"edit{i} {copied}\nOrlanda Vex, o.v@mail.example" for i in range(8)]
+    clean = [r["text"] for r in privacy.sanitised(table(spark, texts)).orderBy("doc_id").collect()]
+    assert all("Zanzibor" not in t and "<EMAIL>" in t for t in clean[:8])
+    assert clean[8:208] == texts[8:208] and all("Orlanda Vex, <EMAIL>" in t for t in clean[208:])
+
+
 def test_exact_bound_certifies_a_cutoff():
     tail = sum(math.comb(300, i) * 0.02 ** i * 0.98 ** (300 - i) for i in range(2))
     assert rules.log_binomial_tail(300, 1, 0.02) == pytest.approx(math.log(tail))
