@@ -1,7 +1,6 @@
 """Language-model scores from a hierarchical Pitman-Yor process.
 
-A word's context is the last short word before it, as a rule a function word,
-which tells the language and the kind of phrase.  Each context has a
+A word's context is the word directly before it.  Each context has a
 restaurant that seats the words following it; a new table there is a customer
 of the word restaurant that all contexts share.  A new table in that one is
 spelled by character restaurants: one for each context of three characters,
@@ -37,7 +36,6 @@ from cohortlens.llm.common import saved
 
 WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
 BLOCK_TOKENS = 3_000_000
-SHORT = 3
 INDEX = ("context binary, word binary, trained bigint, postings array<struct<row:bigint,n:bigint>>, "
          "doc_id bigint, held_out boolean, row bigint, n_tokens bigint")
 POSTING = pa.list_(pa.struct([("row", pa.int64()), ("n", pa.int64())]))
@@ -85,7 +83,7 @@ def index_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             words = WORDS.findall((text.as_py() or "").encode("utf-8", "replace").lower())
             words.append(b"")
             codes.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
-            contexts.append(last_short(codes[-1], words, numbers[b""]))
+            contexts.append(np.r_[numbers[b""], codes[-1][:-1]])  # a text starts after an end
             held.append(held_out)
             lengths.append(len(words))
             size += len(words)
@@ -102,14 +100,6 @@ def index_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield flush()
 
 
-def last_short(codes: np.ndarray, words: list[bytes], start: int) -> np.ndarray:
-    """Code of the last word of at most SHORT bytes before each word
-    (``start`` where there is none)."""
-    short = np.fromiter(map(len, words), np.int64, len(words)) <= SHORT
-    last = np.r_[-1, np.maximum.accumulate(np.where(short, np.arange(len(words)), -1))[:-1]]
-    return np.where(last >= 0, codes[last], start)
-
-
 NAMES = [part.split()[0] for part in re.split(r", (?=\w+ )", INDEX)]
 
 

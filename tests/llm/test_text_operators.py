@@ -248,6 +248,13 @@ def test_language_model_prefers_real_text(spark):
     assert chance == pytest.approx(np.ones_like(chance), rel=1e-3)
 
 
+def test_language_model_knows_the_order_of_long_words(spark):
+    cycle = [f"word{c}" for c in "abcdefgh"]
+    docs = table(spark, [" ".join((cycle if i != 6 else cycle[::-1]) * 5) for i in range(60)])
+    score = {r["doc_id"]: r["score"] for r in pitman_yor.scored_documents(docs, F.col("doc_id") % 5 == 1).collect()}
+    assert score[1] > score[6] + 20
+
+
 def _cells(words):
     cell, data, _ = pitman_yor.spell(words)
     return np.bincount(cell, minlength=pitman_yor.CELLS), np.bincount(data, minlength=256)
