@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +36,30 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def working_database(spark: SparkSession, label: str) -> Iterator[str]:
+    """A database in the shared work folder for the tables that one run needs
+    only while it lasts.  It is dropped, with their files, when the run ends."""
+    name = f"{label}_{uuid.uuid4().hex[:12]}"
+    location = run_folder(spark, label).replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Run with another value of a session setting, then set it back."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 def fold_remainder(doc_id: str, folds: int) -> Column:
     """crc32 of the id as text, modulo ``folds``: a stable split of documents."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds

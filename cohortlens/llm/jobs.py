@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import (
-    language, mixing, near_duplicates, pieces, pitman_yor, positive_unlabelled, privacy, rules, simhash,
+    language, mixing, near_duplicates, phrases, pieces, pitman_yor, positive_unlabelled, privacy, rules,
+    sharding, simhash,
 )
 from cohortlens.llm.common import documents, fold_remainder, labels
 
@@ -81,3 +82,19 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """doc_id, class_id, class_size: the group of near duplicates of every
     document."""
     return near_duplicates.near_duplicate_classes(documents(spark, tables_dir))
+
+
+def frequent_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """lang, rank, phrase, a, l, r, n, score: the 2,000 phrases of each
+    language whose words stand together most oddly often."""
+    return phrases.collocations(documents(spark, tables_dir))
+
+
+def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """doc_id, size, text_crc32, law, shard, slot, grown_shard: all documents in
+    random order in eight shards whose numbers of rows differ by at most one."""
+    dealt = sharding.sharded(documents(spark, tables_dir).select("doc_id", "text"))
+    text = F.coalesce("text", F.lit(""))
+    return dealt.select("doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"),
+                        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
+                        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
