@@ -9,8 +9,8 @@ leaves the relation of the next round.
 
 Only phrases whose parts are frequent are ever built.  Buckets are hashed by
 piece, so merging shuffles nothing, and counts are summed inside each task
-before they move.  The table of frequent groups is broadcast if its files are
-small and joined by a shuffle otherwise; Spark decides by its size.
+before they move.  The table of frequent groups is broadcast if Spark finds its
+files below 64 MB, and joined by a shuffle otherwise.
 
 A NULL text has no words, and a NULL language is a language of its own, ``und``.
 Repeated rows count as often as they occur.
@@ -22,7 +22,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -33,6 +33,7 @@ TO_LINES = bytes.maketrans(PIECE_ENDS, b"\n" * len(PIECE_ENDS))
 LEAST_COUNT = 100
 LONGEST = 5
 ABSORBED_PERCENT = 100
+MOST_BROADCAST = "64MB"
 
 
 def pieces_of(text: bytes) -> list[list[bytes]]:
@@ -70,13 +71,17 @@ def _plain_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _written(relation: DataFrame, table: str) -> DataFrame:
-    """``relation`` written in buckets of whole pieces, sorted by position."""
+    """``relation``, which is sorted by piece and position, written in buckets of
+    whole pieces."""
     spark = relation.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    relation.write.bucketBy(buckets, "piece").sortBy("piece", "pos").saveAsTable(table)
+    relation.write.bucketBy(_buckets(spark), "piece").saveAsTable(table)
     return spark.table(table)
 
 
+def _buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _numbered(phrases: DataFrame, label: str) -> DataFrame:
     """``phrases`` of one length with a number each that no phrase of another
     length has, written so that the numbers stay."""
@@ -110,15 +115,17 @@ def frequent_phrases(docs: DataFrame, least_count: int = LEAST_COUNT,
         none.alias("left"), none.alias("right")), "phrases")
     found = level
     with (working_database(spark, "phrase_occurrences") as database,
-          session_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false")):
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+          session_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"),
+          session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", MOST_BROADCAST)):
         pieces = texts.mapInArrow(_plain_pieces, "lang string, words string")
-        words = (pieces.withColumn("piece", F.monotonically_increasing_id()).repartition(buckets, "piece")
+        words = (pieces.withColumn("piece", F.monotonically_increasing_id())
+                 .repartition(_buckets(spark), "piece").sortWithinPartitions("piece")
                  .select("piece", "lang", F.posexplode(F.split("words", " ")).alias("pos", "phrase")))
         occurrences = _written(words.join(level.select("lang", "phrase", "id"), ["lang", "phrase"])
                                .select("piece", "pos", "id"), f"{database}.words_1")
         for n_words in range(2, longest + 1):
-            pairs = _written(_adjacent(occurrences), f"{database}.words_{n_words}")
+            pairs = _written(_adjacent(occurrences), f"{database}.pairs_{n_words}")
+            spark.sql(f"DROP TABLE {database}.words_{n_words - 1}")
             frequent = pairs.groupBy("left", "right").agg(F.count(F.lit(1)).alias("f")).where(
                 F.col("f") >= least_count)
             starts = level.select("lang", F.col("phrase").alias("_start"), F.col("id").alias("left"))
@@ -127,8 +134,9 @@ def frequent_phrases(docs: DataFrame, least_count: int = LEAST_COUNT,
                 "lang", F.lit(n_words).alias("n_words"), F.concat_ws(" ", "_start", "_last").alias("phrase"),
                 "_last", "f", "left", "right"), "phrases")
             found = found.union(level)
-            occurrences = pairs.join(level.select("left", "right", "id"), ["left", "right"]).select(
-                "piece", "pos", "id")
+            occurrences = _written(pairs.join(level.select("left", "right", "id"), ["left", "right"]).select(
+                "piece", "pos", "id"), f"{database}.words_{n_words}")
+            spark.sql(f"DROP TABLE {database}.pairs_{n_words}")
     return found.drop("_last"), sizes
 
 
