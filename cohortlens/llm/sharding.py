@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 
 from cohortlens.llm.common import saved
 
-ROWS_PER_BLOCK = 200_000
+ROWS_PER_BLOCK = 50_000
 PART_BITS = 33  # monotonically_increasing_id counts rows below this bit and parts above
 
 
