@@ -34,6 +34,7 @@ LEAST_COUNT = 100
 LONGEST = 5
 ABSORBED_PERCENT = 100
 MOST_BROADCAST = "64MB"
+MOST_HELD = 100_000  # distinct words or pieces that a Python worker gathers before it sends them on
 
 
 def pieces_of(text: bytes) -> list[list[bytes]]:
@@ -46,6 +47,12 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
         yield lang.as_py(), text.as_py() or b""
 
 
+def _counted(lang: str, counts: Counter) -> pa.RecordBatch:
+    return pa.record_batch({"lang": pa.repeat(lang, len(counts)),
+                            "phrase": pa.array(list(counts), pa.binary()).cast(pa.string()),
+                            "f": pa.array(counts.values(), pa.int64())})
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts: dict[str, Counter] = {}
@@ -53,21 +60,27 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen = counts.setdefault(lang, Counter())
             for words in pieces_of(text):
                 seen.update(words)
+            if len(seen) >= MOST_HELD:
+                yield _counted(lang, counts.pop(lang))
         for lang, seen in counts.items():
-            yield pa.record_batch({"lang": pa.array([lang] * len(seen), pa.string()),
-                                   "phrase": pa.array(list(seen), pa.binary()).cast(pa.string()),
-                                   "f": pa.array(seen.values(), pa.int64())})
+            yield _counted(lang, seen)
 
 
 def _plain_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def taken() -> pa.RecordBatch:
+        return pa.record_batch({"lang": pa.array(langs, pa.string()),
+                                "words": pa.array(pieces, pa.binary()).cast(pa.string())})
+
     for batch in batches:
         langs, pieces = [], []
         for lang, text in _texts(batch):
             found = [b" ".join(words) for words in pieces_of(text)]
             pieces += found
             langs += [lang] * len(found)
-        yield pa.record_batch({"lang": pa.array(langs, pa.string()),
-                               "words": pa.array(pieces, pa.binary()).cast(pa.string())})
+            if len(pieces) >= MOST_HELD:
+                yield taken()
+                langs, pieces = [], []
+        yield taken()
 
 
 def _written(relation: DataFrame, table: str) -> DataFrame:
