@@ -19,7 +19,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.sources.io import publish_version
+from cohortlens.session import run_folder
+from cohortlens.sources.io import publish_version, read_table, write_table
 
 HARD, SOFT = "hard", "soft"
 REPORT_SCHEMA = "table string, column string, check string, severity string, n_failed bigint, example string"
@@ -122,7 +123,7 @@ def check_values(name: str, df: DataFrame, contract: Contract, as_of: Column) ->
         pos, neg, tot = contract.totals[name]
         if all(c in df.columns for c in (pos, neg, tot)):
             parts = [F.coalesce(F.col(c), F.lit(0)) for c in (pos, neg, tot)]
-            add(tot, "totals", SOFT, parts[0] + parts[1] > parts[2], parts[2])
+            add(tot, "totals", SOFT, parts[0] + parts[1] > parts[2], F.col(tot))
     if name in contract.future and contract.future[name] in df.columns:
         c = contract.future[name]
         add(c, "future", SOFT, F.col(c) > as_of, F.col(c))
@@ -195,24 +196,33 @@ class PublishResult:
     report: DataFrame
 
 
-def promote(tables: dict[str, DataFrame], root: str, contract: Contract = REVIEW_CONTRACT,
-            raise_on_failure: bool = True) -> PublishResult:
-    """Validate, then publish all tables together as one new version only if
-    no hard rule fails.  Only the columns that the contract names are kept in
-    memory for the checks, not the texts.  On a hard failure nothing is written; with
-    ``raise_on_failure`` a :class:`ContractViolation` carries the report."""
+def stage(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``tables`` written to a fresh folder of the work root and read back.
+
+    What is validated, counted and published from here on is the same data,
+    whatever lands in the meantime."""
     spark = next(iter(tables.values())).sparkSession
-    kept = {n: contract.checked(n, df).persist() for n, df in tables.items()}
-    try:
-        rows = validate(kept, contract).collect()  # one row per failing rule
-        report = spark.createDataFrame(rows, REPORT_SCHEMA)
-        ok = not any(r["severity"] == HARD for r in rows)
-        if not ok:
-            if raise_on_failure:
-                raise ContractViolation(rows)
-            return PublishResult(False, None, report)
-        version = publish_version(spark, tables, root)
-        return PublishResult(True, version, report)
-    finally:
-        for df in kept.values():
-            df.unpersist()
+    base = run_folder(spark, "staged")
+    for name, df in tables.items():
+        write_table(df, f"{base}/{name}")
+    return {name: read_table(spark, f"{base}/{name}", df.schema) for name, df in tables.items()}
+
+
+def publish_staged(staged: dict[str, DataFrame], root: str, contract: Contract = REVIEW_CONTRACT) -> PublishResult:
+    """Validate staged tables and publish them together as one new version below
+    ``root`` if no hard rule fails; otherwise nothing is written there."""
+    spark = next(iter(staged.values())).sparkSession
+    rows = validate({n: contract.checked(n, df) for n, df in staged.items()}, contract).collect()  # one per failing rule
+    report = spark.createDataFrame(rows, REPORT_SCHEMA)
+    if any(r["severity"] == HARD for r in rows):
+        return PublishResult(False, None, report)
+    return PublishResult(True, publish_version(spark, staged, root), report)
+
+
+def promote(tables: dict[str, DataFrame], root: str, contract: Contract = REVIEW_CONTRACT) -> PublishResult:
+    """Stage, validate and publish ``tables``.  A hard failure raises a
+    :class:`ContractViolation` that carries the report."""
+    result = publish_staged(stage(tables), root, contract)
+    if not result.ok:
+        raise ContractViolation(result.report.collect())
+    return result

@@ -24,6 +24,7 @@ from cohortlens.sources.io import read_table, write_table
 
 PAGE_SIZE = 80
 REVIEW_CAP = 10_000
+FIRST_REQUEST = "*"
 
 
 def unpack_pages(pages: DataFrame) -> DataFrame:
@@ -59,8 +60,9 @@ def _nodes(pages: DataFrame) -> DataFrame:
         .agg(first.alias("p")).select("app_id", "request_cursor", "p.*")
 
 
-def walk_chains(pages: DataFrame, start: str = "*") -> DataFrame:
-    """Pages reached from each game's first request, in walk order.
+def walk_chains(pages: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+    """Pages reached from each game's first request, in walk order, or from the
+    request that ``starts`` (app_id, start_cursor; one row per game) names.
 
     One row per page on the walk: app_id, step (0-based), request_cursor,
     page_no, success, n_reviews, cursor, summary_total_reviews,
@@ -82,7 +84,12 @@ def walk_chains(pages: DataFrame, start: str = "*") -> DataFrame:
     jump = succ.select(F.col("u.app_id").alias("app_id"), F.col("u.request_cursor").alias("rc"),
                        F.col("v._next").alias("to"),
                        F.col("u.n_reviews").cast("bigint").alias("sum")).checkpoint()
-    reached = (nodes.where(F.col("request_cursor") == start)
+    if starts is None:
+        first = nodes.where(F.col("request_cursor") == FIRST_REQUEST)
+    else:
+        first = nodes.join(starts.select("app_id", F.col("start_cursor").alias("request_cursor")),
+                           ["app_id", "request_cursor"])
+    reached = (first
                .select("app_id", F.col("request_cursor").alias("rc"),
                        F.lit(0).cast("bigint").alias("d"), F.lit(0).cast("bigint").alias("before")))
     for k in range(rounds):
@@ -120,15 +127,15 @@ def cursor_chain(pages: DataFrame) -> DataFrame:
                                      "n_reviews", "loop_closed")
 
 
-def audit_pages(pages: DataFrame, page_size: int = PAGE_SIZE, cap: int = REVIEW_CAP) -> DataFrame:
-    """Per game with a first request: pages taken, reviews accepted and the
-    first stop reason of a cursor walk that takes at most ``cap`` reviews.
+def walk_ends(walk: DataFrame, page_size: int = PAGE_SIZE, cap: int = REVIEW_CAP) -> DataFrame:
+    """Where a cursor walk that takes at most ``cap`` reviews ends in each game of
+    ``walk`` (from :func:`walk_chains`): pages_taken, reviews_accepted,
+    stop_reason and first_total.
 
     Before taking a page the walk stops on a failed page; after taking it,
     on an empty page, a short page, a missing cursor or a reached cap;
     at the end of the chain on a repeated cursor or on no next page.
     """
-    w = walk_chains(pages)
     n, before = F.col("n_reviews"), F.col("reviews_before")
     after_reason = (F.when(n == 0, F.lit("empty"))
                     .when(n < page_size, F.lit("short"))
@@ -140,7 +147,7 @@ def audit_pages(pages: DataFrame, page_size: int = PAGE_SIZE, cap: int = REVIEW_
             .when(after_reason.isNotNull(),
                   F.struct(F.col("step"), after_reason.alias("reason"), (F.col("step") + 1).alias("taken"),
                            (before + n).alias("acc"))))
-    per = w.groupBy("app_id").agg(
+    per = walk.groupBy("app_id").agg(
         F.min(stop).alias("s"),
         F.max(F.struct("step", (before + n).alias("acc"))).alias("last"),
         F.min_by(F.when(F.col("success") == 1, F.col("summary_total_reviews")), F.col("step")).alias("first_total"),
@@ -155,6 +162,11 @@ def audit_pages(pages: DataFrame, page_size: int = PAGE_SIZE, cap: int = REVIEW_
         "first_total")
 
 
+def audit_pages(pages: DataFrame, page_size: int = PAGE_SIZE, cap: int = REVIEW_CAP) -> DataFrame:
+    """:func:`walk_ends` of every game with a first request."""
+    return walk_ends(walk_chains(pages), page_size, cap)
+
+
 def recent_per_group(df: DataFrame, group: str = "app_id", ts: str = "timestamp_created",
                      tie: str = "recommendationid", cap: int = 500) -> DataFrame:
     """Newest ``cap`` rows per group (NULL times last, ties by ``tie``) with

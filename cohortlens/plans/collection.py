@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.names import normalized_name
 from cohortlens.operators import matching, pages
+from cohortlens.operators.collection import run_collection
 from cohortlens.plans.inputs import landed, metadata, reviews
 from cohortlens.session import run_folder
 from cohortlens.sources.io import write_table
@@ -75,6 +76,16 @@ def fetch_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status_summary(landed(spark, tables_dir, "fetch_manifest"))
 
 
+def collection_run_replay(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The progress record after one more collection run over the landed pages.
+
+    Below ``root`` the run leaves the accepted reviews per game, a metadata record
+    per started game and, last of all, the progress record."""
+    entities, details, pages_log, progress = (
+        landed(spark, tables_dir, name) for name in ("game_list", "app_details", "review_pages", "fetch_manifest"))
+    return run_collection(spark, entities, details, pages_log, root or run_folder(spark, "collection"), progress)
+
+
 def unpack_review_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per review object carried by successful landed pages."""
     return pages.unpack_pages(landed(spark, tables_dir, "review_pages"))

@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import app_id_from_file
 from cohortlens.operators.cleaning import clean_metadata, clean_reviews, quarantine
-from cohortlens.operators.contract import REPORT_SCHEMA, ContractViolation, PublishResult, promote
+from cohortlens.operators.contract import (
+    REPORT_SCHEMA, ContractViolation, PublishResult, promote, publish_staged, stage,
+)
 from cohortlens.plans.inputs import landed
-from cohortlens.session import job_folder, run_folder
+from cohortlens.session import configure, job_folder, run_folder
 from cohortlens.sources import schemas
-from cohortlens.sources.io import append_by_game, write_table
+from cohortlens.sources.io import (
+    JSONL_ORDER, append_by_game, list_game_files, read_raw_metadata_files, read_raw_review_files, read_table, write_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -87,3 +91,36 @@ def validate_and_publish(spark: SparkSession, tables_dir: str, root: str | None
     except ContractViolation as violation:
         log.warning("%s: nothing published", violation)
         return spark.createDataFrame(violation.report, REPORT_SCHEMA)
+
+
+def clean_raw_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Clean a folder of landed raw files, publish both tables below ``root`` if no
+    hard rule of the contract fails, and account for every line.
+
+    Reads ``{app_id}_reviews.jsonl`` and ``{app_id}_metadata.json``; other files are
+    ignored.  Lines are parsed once.  Torn ones go to a quarantine table, and every
+    violation to a report beside it.  One row per game with a file: lines_read,
+    torn_lines, clean_reviews, has_metadata and published."""
+    configure(spark)
+    out = run_folder(spark, "raw-files")
+    parsed = read_raw_review_files(spark, folder)
+    write_table(parsed, f"{out}/lines")
+    lines = read_table(spark, f"{out}/lines", parsed.schema)
+    torn = F.col("corrupt_record").isNotNull()
+    write_table(lines.where(torn).select("app_id", "file_name", "block_start", "row_pos", "corrupt_record"),
+                f"{out}/quarantine")
+
+    staged = stage({"reviews": clean_reviews(lines, order=JSONL_ORDER),
+                    "metadata": clean_metadata(read_raw_metadata_files(spark, folder))})
+    result = publish_staged(staged, root or job_folder(spark, "published"))
+    write_table(result.report, f"{out}/violations")
+    if not result.ok:
+        log.warning("hard contract rule(s) failed: nothing published, see %s/violations", out)
+
+    games = list_game_files(spark, folder).groupBy("app_id").agg(F.bool_or(F.col("kind") == "metadata").alias("has_metadata"))
+    read = lines.groupBy("app_id").agg(F.count(F.lit(1)).alias("lines_read"), F.count_if(torn).alias("torn_lines"))
+    kept = staged["reviews"].groupBy("app_id").agg(F.count(F.lit(1)).alias("clean_reviews"))
+    none = F.lit(0).cast("bigint")
+    return games.join(read, "app_id", "left").join(kept, "app_id", "left").select(
+        "app_id", *[F.coalesce(c, none).alias(c) for c in ("lines_read", "torn_lines", "clean_reviews")],
+        "has_metadata", F.lit(result.ok).alias("published"))

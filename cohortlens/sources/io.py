@@ -1,20 +1,22 @@
 """Readers and writers.
 
 * ``read_landed`` reads one landed table (Parquet) with its explicit schema.
+* ``list_game_files`` lists the per-game files of a folder.
 * ``read_raw_review_files`` scans per-game JSON-lines files, recovering the
   game id from the file or folder name and isolating lines that do not parse.
 * ``read_raw_metadata_files``, ``read_entity_list`` and ``read_manifest`` read
   per-game store documents, the game-list document and a progress manifest.
 * ``append_by_game`` appends review records as JSON lines, one folder per game.
 * ``write_table``/``read_table`` replace and read back a typed Parquet table.
-* ``publish_version``/``latest_version`` publish several tables together as one
-  new version folder and find the newest complete one.
+* ``publish_version``/``newest_version`` publish several tables together as one
+  new version folder, and pin the newest complete one for a reader.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +37,23 @@ def read_landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def list_game_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(app_id, kind, length) of every ``{app_id}_reviews.jsonl`` and
+    ``{app_id}_metadata.json`` in ``folder``; other and empty files are ignored.
+    No content is read, so a file that holds only blank lines is there too."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*_{reviews.jsonl,metadata.json}").load(folder)
+    name = r"/(\d+)_(reviews\.jsonl|metadata\.json)$"
+    return files.select(F.regexp_extract("path", name, 1).try_cast("bigint").alias("app_id"),
+                        F.substring_index(F.regexp_extract("path", name, 2), ".", 1).alias("kind"),
+                        "length").where("app_id IS NOT NULL")
+
+
 def read_raw_review_files(spark: SparkSession, folder: str) -> DataFrame:
     """Scan landed review JSON lines below ``folder``.
 
     Accepts both layouts: ``{app_id}_reviews.jsonl`` files and the
-    ``app_id=<id>/`` folders written by :func:`append_by_game`; other files are
-    ignored.  Blank lines
+    ``app_id=<id>/`` folders written by :func:`append_by_game`; files that name
+    no game are ignored.  Blank lines
     and empty files yield nothing; a line that does not parse keeps its text
     in ``corrupt_record`` with every review field NULL.  ``file_path``,
     ``block_start`` and ``row_pos`` together follow file then line order
@@ -70,14 +83,15 @@ def read_raw_review_files(spark: SparkSession, folder: str) -> DataFrame:
     return with_pos.select(
         app_id.alias("app_id"), *fields,
         "file_path", "file_name", "block_start", "row_pos",
-    )
+    ).where(F.col("app_id").isNotNull())
 
 
 def read_raw_metadata_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per pretty-printed ``{app_id}_metadata.json`` document below
     ``folder`` (``app_id``, ``appdetails``, ``query_summary``)."""
     return (spark.read.schema(schemas.RAW_METADATA).option("multiLine", True)
-            .option("pathGlobFilter", "*_metadata.json").json(folder))
+            .option("pathGlobFilter", "*_metadata.json").json(folder)
+            .where(F.col("_metadata.file_name").rlike(r"^\d+_metadata\.json$")))
 
 
 def read_entity_list(spark: SparkSession, path: str) -> DataFrame:
@@ -95,12 +109,13 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     return entries.select(F.col("k").try_cast("bigint").alias("app_id"), "e.*")
 
 
-def append_by_game(records: DataFrame, folder: str, key: str = "app_id") -> None:
-    """Append records as UTF-8 JSON lines into one folder per ``key`` value.
+def append_by_game(records: DataFrame, folder: str, key: str = "app_id", mode: str = "append") -> None:
+    """Append records as UTF-8 JSON lines into one folder per ``key`` value
+    (``mode`` "overwrite" replaces what ``folder`` held).
 
     Rows of a key are brought together first, and a dominant key is split by
     size, so folders get few files of even size."""
-    records.hint("rebalance", key).write.mode("append").partitionBy(key).json(folder)
+    records.hint("rebalance", key).write.mode(mode).partitionBy(key).json(folder)
 
 
 def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -155,8 +170,25 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return row["v"] if row else None
 
 
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
+@dataclass(frozen=True)
+class PublishedVersion:
+    """One complete version below ``root``.  A reader that holds it keeps reading
+    the same data while newer versions appear."""
+    root: str
+    version: str
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        return spark.read.parquet(f"{self.root.rstrip('/')}/v={self.version}/{name}")
+
+
+def newest_version(spark: SparkSession, root: str) -> PublishedVersion:
+    """The newest complete version below ``root``, pinned."""
     version = latest_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no complete version under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/v={version}/{name}")
+    return PublishedVersion(root, version)
+
+
+def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` of the newest complete version."""
+    return newest_version(spark, root).read(spark, name)
