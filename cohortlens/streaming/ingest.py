@@ -7,13 +7,15 @@ explicit raw schema and processes each micro-batch with ``foreachBatch``:
 2. parsed lines are cleaned and reduced to the first copy per review id in
    landing order (a partial aggregation, so copies collapse before the
    shuffle);
-3. ids already published by *earlier* batches are dropped - a review that
-   arrived once is never added again or replaced.  Rows without an id are
-   one key (as in batch cleaning) whose first copy in landing order may sit
-   in any file: each batch keeps its candidate in ``<table>_null_key`` and
-   readers resolve the single row by landing order;
-4. the new reviews are written to ``<table>/batch_id=N`` and their per game
-   and day counts to ``<daily_parts>/batch_id=N``.
+3. each copy meets the one stored by *earlier* batches, if any.  The first in
+   landing order wins, whenever it lands: later copies are dropped, an earlier
+   one is added to ``<table>/batch_id=N`` and the copy it replaces is noted in
+   ``<superseded>/batch_id=N``.  Rows without an id are one key, as in batch
+   cleaning;
+4. the change in each game's and day's counts goes to ``<daily_parts>/batch_id=N``.
+
+Readers take the table without the superseded copies, a short list, so the
+result equals a batch clean of everything landed so far in any landing order.
 
 Every output of batch N is written with overwrite to its own folder, so if
 the query stops after writing but before committing batch N, the restart
@@ -21,9 +23,9 @@ replays batch N and rewrites the same folders: nothing is lost or doubled.
 Progress lives in the checkpoint folder.  Reviews of any age are kept; no
 watermark cuts off late arrivals.
 
-Step 3 is an anti join against the narrow id column of earlier batches.  A
-table that was never written counts as empty; any other failure to read stops
-the batch, which is then replayed.
+Step 3 reads a few narrow columns of earlier batches.  A table that was never
+written counts as empty; any other failure to read stops the batch, which is
+then replayed.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from cohortlens.operators.cleaning import REVIEW_COLUMNS, dedup_first, quarantine, typed_reviews
 from cohortlens.sources import schemas
@@ -40,6 +43,9 @@ from cohortlens.sources.io import read_if_present
 
 KEY = "recommendationid"
 ORDER = ("file_name", "line_no")
+DAILY_COLUMNS = ("app_id", "timestamp_created", "voted_up")
+STORED_SCHEMA = StructType([*schemas.REVIEWS.fields, StructField("file_name", StringType()),
+                            StructField("line_no", LongType())])
 
 
 @dataclass
@@ -49,11 +55,22 @@ class IngestPaths:
     quarantine: str
     daily_parts: str
     checkpoint: str
-    null_key: str = ""
+    superseded: str = ""
 
     def __post_init__(self) -> None:
-        if not self.null_key:
-            self.null_key = self.table.rstrip("/") + "_null_key"
+        if not self.superseded:
+            self.superseded = self.table.rstrip("/") + "_superseded"
+
+
+def _stored(spark: SparkSession, paths: IngestPaths, batch_id: int, ids: DataFrame) -> DataFrame:
+    """The copy that earlier batches hold of each review in ``ids``: its id as
+    ``_id`` and, in ``old``, its batch, landing place and what the daily counts read."""
+    table = read_if_present(spark, paths.table)
+    if table is None:
+        table = spark.createDataFrame([], StructType([*STORED_SCHEMA.fields, StructField("batch_id", IntegerType())]))
+    ids = ids.select(F.col(KEY).alias("_id"))
+    found = table.where(F.col("batch_id") < batch_id).join(ids, F.col(KEY).eqNullSafe(F.col("_id")), "left_semi")
+    return found.groupBy(F.col(KEY).alias("_id")).agg(F.min(F.struct(*ORDER, "batch_id", *DAILY_COLUMNS)).alias("old"))
 
 
 def process_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
@@ -61,22 +78,18 @@ def process_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
     batch = batch.persist()
     try:
         quarantine(batch).write.mode("overwrite").parquet(f"{paths.quarantine}/batch_id={batch_id}")
-        first = dedup_first(typed_reviews(batch), KEY, ORDER,
-                            [*REVIEW_COLUMNS, *ORDER]).persist()
-        # rows without an id form one key whose first copy (in landing
-        # order, as batch cleaning decides) may land in any batch: keep one
-        # candidate per batch and resolve it when the table is read
-        first.where(F.col(KEY).isNull()).write.mode("overwrite").parquet(
-            f"{paths.null_key}/batch_id={batch_id}")
-        keyed = first.where(F.col(KEY).isNotNull()).select(*REVIEW_COLUMNS)
-        published = read_if_present(spark, paths.table)
-        new = keyed
-        if published is not None:
-            new = keyed.join(published.where(F.col("batch_id") < batch_id).select(KEY), KEY, "left_anti")
-        new = new.persist()
-        new.write.mode("overwrite").parquet(f"{paths.table}/batch_id={batch_id}")
-        daily_counts(new).write.mode("overwrite").parquet(f"{paths.daily_parts}/batch_id={batch_id}")
-        new.unpersist()
+        first = dedup_first(typed_reviews(batch), KEY, ORDER, STORED_SCHEMA.fieldNames()).persist()
+        met = first.join(_stored(spark, paths, batch_id, first), F.col(KEY).eqNullSafe(F.col("_id")), "left")
+        earlier = F.struct(*ORDER) < F.struct(*[F.col(f"old.{c}").alias(c) for c in ORDER])
+        won = met.where(F.col("old").isNull() | earlier).drop("_id").persist()
+        won.drop("old").write.mode("overwrite").parquet(f"{paths.table}/batch_id={batch_id}")
+        replaced = won.where("old IS NOT NULL")
+        replaced.select(KEY, F.col("old.batch_id").alias("replaced_batch")).write.mode("overwrite").parquet(
+            f"{paths.superseded}/batch_id={batch_id}")
+        less = daily_counts(replaced.select("old.*")).select(
+            "app_id", "day", *[(-F.col(c)).alias(c) for c in ("n", "n_voted", "n_up")])
+        daily_counts(won).union(less).write.mode("overwrite").parquet(f"{paths.daily_parts}/batch_id={batch_id}")
+        won.unpersist()
         first.unpersist()
     finally:
         batch.unpersist()
@@ -103,32 +116,17 @@ def start_review_ingest(spark: SparkSession, paths: IngestPaths, available_now:
     return writer.start()
 
 
-def _resolved_null_key(spark: SparkSession, paths: IngestPaths) -> DataFrame | None:
-    """The first landed copy among the per-batch candidates without an id."""
-    candidates = read_if_present(spark, paths.null_key)
-    if candidates is None:
-        return None
-    packed = F.struct(*[F.col(o) for o in ORDER], *[F.col(c) for c in REVIEW_COLUMNS])
-    first = candidates.agg(F.min(packed).alias("f")).where(F.col("f").isNotNull())
-    return first.select(*[F.col(f"f.{c}").alias(c) for c in REVIEW_COLUMNS])
-
-
 def ingested_reviews(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """The reviews table built so far: every review with an id as first
-    published, plus the single first-landed review without an id."""
-    table = spark.read.parquet(paths.table).select(*REVIEW_COLUMNS)
-    null_row = _resolved_null_key(spark, paths)
-    return table if null_row is None else table.unionByName(null_row)
+    """The reviews table built so far: the first landed copy of every review."""
+    replaced = spark.read.parquet(paths.superseded).select(F.col(KEY).alias("_id"), "replaced_batch")
+    gone = F.col(KEY).eqNullSafe(F.col("_id")) & (F.col("batch_id") == F.col("replaced_batch"))
+    return spark.read.parquet(paths.table).join(replaced, gone, "left_anti").select(*REVIEW_COLUMNS)
 
 
 def current_daily_rate(spark: SparkSession, paths: IngestPaths, min_n: int = 10,
                        dip: float = 60.0) -> DataFrame:
-    """Daily count and rate per game from the additive parts written so far
-    (plus the resolved review without an id)."""
+    """Daily count and rate per game from the additive parts written so far."""
     parts = spark.read.parquet(paths.daily_parts).select("app_id", "day", "n", "n_voted", "n_up")
-    null_row = _resolved_null_key(spark, paths)
-    if null_row is not None:
-        parts = parts.unionByName(daily_counts(null_row))
     total = parts.groupBy("app_id", "day").agg(F.sum("n").alias("n"), F.sum("n_voted").alias("v"),
                                                F.sum("n_up").alias("u"))
     r = F.try_divide(F.col("u").cast("double"), F.col("v")) * 100.0

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 
+import pytest
+
 from cohortlens.operators.cleaning import clean_reviews
 from cohortlens.operators.daily import daily_rate
 from cohortlens.sources.schemas import RAW_REVIEWS
@@ -46,3 +49,23 @@ def test_restart_replay_and_edit(spark):
     assert spark.read.parquet(paths.quarantine).count() == 1
     daily = current_daily_rate(spark, paths, min_n=1)
     assert sorted(daily.collect()) == sorted(daily_rate(want, min_n=1).collect())
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_any_landing_order_equals_the_batch_clean(spark, seed):
+    # made-up copies of twelve reviews, and some without an id, over two files
+    draw = random.Random(seed)
+    rows = [raw_row(draw.choice([None, *"abcdefghijkl"]), f"{draw.choice([10, 20])}_reviews.jsonl", line,
+                    text=f"copy {line}", voted=draw.random() < 0.5, timestamp_created=1700000000 + 86400 * (line % 3))
+            for line in range(60)]
+    draw.shuffle(rows)
+    base = tempfile.mkdtemp(prefix="shuffled-")
+    paths = IngestPaths(*(f"{base}/{name}" for name in ("landing", "reviews", "quarantine", "daily", "checkpoint")))
+    for batch_id in range(4):
+        batch = spark.createDataFrame(rows[batch_id * 15:][:15], RAW_REVIEWS)
+        process_batch(batch, batch_id, paths)
+        process_batch(batch, batch_id, paths)  # replayed after a crash
+        want = clean_reviews(spark.createDataFrame(rows[:batch_id * 15 + 15], RAW_REVIEWS))
+        assert sorted(ingested_reviews(spark, paths).collect(), key=repr) == sorted(want.collect(), key=repr)
+    daily = current_daily_rate(spark, paths, min_n=1)
+    assert sorted(daily.collect()) == sorted(daily_rate(want, min_n=1).collect())
