@@ -9,15 +9,12 @@ by the widest filter, and the windows' probabilities are averaged.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -96,8 +93,11 @@ class ByteNetwork:
                     w[k] -= rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.999 ** step)) + 1e-8)
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        """Language and probability per text, over all of its bytes."""
-        cut = [as_windows(t) if t and LETTER.search(t) else np.zeros((0, WINDOW), np.uint8) for t in texts]
+        """Language and probability per text, over all of its bytes.  Without any
+        known language, every text is unknown."""
+        if not self.languages:
+            return [(UNKNOWN, 0.0)] * len(texts)
+        cut = [as_windows(t) if t and any(map(str.isalpha, t)) else np.zeros((0, WINDOW), np.uint8) for t in texts]
         owner = np.repeat(np.arange(len(texts)), [len(c) for c in cut])
         sums = np.zeros((len(texts), len(self.languages)))
         windows = np.concatenate(cut) if cut else np.zeros((0, WINDOW), np.uint8)
@@ -106,7 +106,7 @@ class ByteNetwork:
         out = []
         for c, s in zip(cut, sums):
             out.append((self.languages[int(s.argmax())], float(s.max() / len(c)))
-                       if len(c) and self.languages else (UNKNOWN, 0.0))
+                       if len(c) else (UNKNOWN, 0.0))
         return out
 
 

@@ -277,7 +277,9 @@ def _rare_pairs(grouped: DataFrame, sets: DataFrame, threshold: float) -> DataFr
 
 def one_per_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` without near duplicates: the row with the least id of each
-    class stays (one row if that id repeats with the same text)."""
-    classes = near_duplicate_classes(docs, threshold)
+    class stays (one row if that id repeats with the same text).  Rows without an
+    id belong to no class; one of each text stays."""
+    classes = near_duplicate_classes(docs.where("doc_id IS NOT NULL"), threshold)
     kept = classes.where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+            .unionByName(docs.where("doc_id IS NULL").dropDuplicates(["text"])))
