@@ -71,18 +71,18 @@ def test_metadata_fixture_cases(spark):
                                             "metacritic": None if meta is None else {"score": meta}},
                 "query_summary": None}
     rows = [app(1, "Paid", 999, [{"id": "1", "description": "Action"}, {"id": "2", "description": "RPG"}],
-                "Nov 16, 2009", 80),
-            app(2, "Free", None, None, "Coming soon"), app(3, "Euro", 100, [], "16 Nov, 2009"),
-            app(4, "Iso", 100, None, "2009-11-06"), app(5, "Quarter", 100, None, "Q3 2027"),
-            app(6, "Month", 100, None, "March 2025"), app(7, "Short day", 100, None, "Nov 6, 2009")]
+                "Mar 24, 2013", 80),
+            app(2, "Free", None, None, "Coming soon"), app(3, "Euro", 100, [], "24 Mar, 2013"),
+            app(4, "Iso", 100, None, "2013-03-06"), app(5, "Quarter", 100, None, "Q3 2027"),
+            app(6, "Month", 100, None, "March 2025"), app(7, "Short day", 100, None, "Mar 6, 2013")]
     out = {r["app_id"]: r for r in clean_metadata(spark.createDataFrame(rows, RAW_METADATA)).collect()}
-    assert out[1]["price_final_usd"] == 9.99 and out[1]["release_date"] == dt.date(2009, 11, 16)
+    assert out[1]["price_final_usd"] == 9.99 and out[1]["release_date"] == dt.date(2013, 3, 24)
     assert out[1]["genres"] == ["Action", "RPG"] and out[1]["metacritic_score"] == 80
     assert out[2]["price_final_usd"] is None and out[2]["metacritic_score"] is None
     assert out[2]["genres"] == [] and out[2]["release_date"] is None and out[2]["total_reviews"] is None
-    assert out[3]["release_date"] == dt.date(2009, 11, 16) and out[4]["release_date"] == dt.date(2009, 11, 6)
+    assert out[3]["release_date"] == dt.date(2013, 3, 24) and out[4]["release_date"] == dt.date(2013, 3, 6)
     assert out[5]["release_date"] is None and out[6]["release_date"] is None
-    assert out[7]["release_date"] == dt.date(2009, 11, 6)
+    assert out[7]["release_date"] == dt.date(2013, 3, 6)
 
 
 def test_jsonl_files_blank_lines_empty_files_and_torn_line(spark):

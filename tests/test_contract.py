@@ -72,6 +72,14 @@ def test_fault_severity(spark, fault, key, severity):
         assert got[key]["n_failed"] == 1 and got[key]["example"] == "99"
 
 
+def test_the_example_is_the_column_s_own_value(spark):
+    r, m = good(spark)
+    key = ("metadata", "total_reviews", "totals")
+    for total in (None, 2):
+        found = checks(validate({"reviews": r, "metadata": m.withColumn("total_reviews", F.lit(total).cast("bigint"))}))
+        assert found[key]["n_failed"] == 2 and found[key]["example"] == (total and str(total))
+
+
 def test_hard_failure_writes_nothing(spark):
     r, m = good(spark)
     root = tempfile.mkdtemp(prefix="publish-")
