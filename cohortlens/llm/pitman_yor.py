@@ -133,6 +133,12 @@ def seat(customers: np.ndarray, strength: np.ndarray, discount: float, draw: np.
     return tables
 
 
+def log_sum(weight: np.ndarray, log_rest: np.ndarray) -> np.ndarray:
+    """log(weight + exp(log_rest)), also where ``weight`` is 0."""
+    with np.errstate(divide="ignore"):
+        return np.logaddexp(np.log(np.maximum(weight, 0)), log_rest)
+
+
 @dataclass
 class Spelling:
     """Averaged predictive probabilities of the character restaurants."""
@@ -189,12 +195,13 @@ class WordModel:
     def new_table(self, words: list[bytes]) -> np.ndarray:
         return (self.concentration + self.discount * self.n_tables) * np.exp(self.spelling.log_probability(words))
 
-    def probability(self, words: list[bytes], customers: np.ndarray, samples: int = 4) -> np.ndarray:
-        """Predictive probability of each word, averaged over seatings."""
+    def log_probability(self, words: list[bytes], customers: np.ndarray, samples: int = 4) -> np.ndarray:
+        """Logarithm of the predictive probability of each word, averaged over
+        seatings.  It stays finite however long a word is."""
         weight, draw = self.new_table(words), np.random.default_rng(12)
         tables = np.mean([seat(customers, weight, self.discount, draw) for _ in range(samples)], axis=0)
-        # never exactly zero, however long a word is
-        return np.maximum(customers - self.discount * tables + weight, 1e-290) / (self.n_customers + self.concentration)
+        unseated = np.log(self.concentration + self.discount * self.n_tables) + self.spelling.log_probability(words)
+        return log_sum(customers - self.discount * tables, unseated) - np.log(self.n_customers + self.concentration)
 
 
 def spelled_tables(words: DataFrame, model: WordModel) -> tuple[np.ndarray, np.ndarray, int]:
@@ -232,28 +239,30 @@ def discount_of(counts: DataFrame, column: str) -> float:
 def word_probabilities(words: DataFrame, model: WordModel) -> DataFrame:
     @F.arrow_udf("double")
     def probability(word: pa.Array, customers: pa.Array) -> pa.Array:
-        return pa.array(model.probability(word.to_pylist(), customers.to_numpy()) if len(word) else [], pa.float64())
+        return pa.array(model.log_probability(word.to_pylist(), customers.to_numpy()) if len(word) else [], pa.float64())
 
-    return words.withColumn("parent", probability("word", "customers"))
+    return words.withColumn("log_parent", probability("word", "customers"))
 
 
 def reseated(pairs: DataFrame, words: DataFrame, discount: float, concentration: float = 10.0,
              samples: int = 4) -> DataFrame:
     """Seat the words of every context restaurant, given the word restaurant:
-    ``tables`` of one sample, and ``chance`` averaged over several."""
+    ``tables`` of one sample, and ``log_chance`` from several."""
 
-    @F.arrow_udf("tables bigint, chance double")
-    def seated(n: pa.Array, parent: pa.Array, all_n: pa.Array, all_tables: pa.Array) -> pa.Array:
-        n, parent, all_n, all_tables = (x.to_numpy() for x in (n, parent, all_n, all_tables))
+    @F.arrow_udf("tables bigint, log_chance double")
+    def seated(n: pa.Array, log_parent: pa.Array, all_n: pa.Array, all_tables: pa.Array) -> pa.Array:
+        n, log_parent, all_n, all_tables = (x.to_numpy() for x in (n, log_parent, all_n, all_tables))
         draw = np.random.default_rng(13)
-        weight = (concentration + discount * all_tables) * parent
+        new_table = concentration + discount * all_tables
+        weight = new_table * np.exp(log_parent)
         drawn = [seat(n, weight, discount, draw) for _ in range(samples)]
-        chance = (np.maximum(n - discount * np.mean(drawn, axis=0), 0) + weight) / (concentration + all_n)
-        return pa.StructArray.from_arrays([pa.array(drawn[-1]), pa.array(chance)], names=["tables", "chance"])
+        log_chance = (log_sum(n - discount * np.mean(drawn, axis=0), np.log(new_table) + log_parent)
+                      - np.log(concentration + all_n))
+        return pa.StructArray.from_arrays([pa.array(drawn[-1]), pa.array(log_chance)], names=["tables", "log_chance"])
 
     contexts = pairs.groupBy("context").agg(F.sum("n").alias("all_n"), F.sum("tables").alias("all_tables"))
-    return (pairs.drop("tables", "chance").join(words.select("word", "parent"), "word").join(contexts, "context")
-            .select("context", "word", "n", seated("n", "parent", "all_n", "all_tables").alias("_s"))
+    return (pairs.drop("tables", "log_chance").join(words.select("word", "log_parent"), "word").join(contexts, "context")
+            .select("context", "word", "n", seated("n", "log_parent", "all_n", "all_tables").alias("_s"))
             .select("context", "word", "n", "_s.*"))
 
 
@@ -280,7 +289,7 @@ def scored_documents(docs: DataFrame, held_out: Column, rounds: int = 2) -> Data
     n_tokens = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     base = F.log10((F.col("n") + 0.5) / F.lit(n_tokens + 0.5 * (n_words + 1)))
     per_word = words.select("word", (F.col("n") > 0).cast("bigint").alias("known"), base.alias("base"))
-    scores = saved(pairs.select("context", "word", F.log10("chance").alias("score")).join(per_word, "word"), "scores")
+    scores = saved(pairs.select("context", "word", (F.col("log_chance") / np.log(10).item()).alias("score")).join(per_word, "word"), "scores")
     sums = (in_text.select("context", "word", "postings").join(scores, ["context", "word"])
             .select("known", "base", "score", F.inline("postings")).groupBy("row")
             .agg(*[F.sum(F.col("n") * F.col(c)).alias(c) for c in ("known", "base", "score")]))

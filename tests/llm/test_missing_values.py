@@ -1,10 +1,11 @@
-"""Documents that lack an id, a language or a letter, made up for the tests."""
+"""Documents that lack an id, a language or a letter, and endless words, made up
+for the tests."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from cohortlens.llm import language, near_duplicates
+from cohortlens.llm import language, near_duplicates, pitman_yor
 
 DOCS = "doc_id bigint, text string, lang string"
 
@@ -30,3 +31,11 @@ def test_rows_without_an_id_stay_once_per_text(spark):
     kept = near_duplicates.one_per_class(spark.createDataFrame(rows, DOCS)).collect()
     assert sorted((r["doc_id"], r["text"]) for r in kept if r["doc_id"]) == [(1, "a b")]
     assert {r["text"] for r in kept if r["doc_id"] is None} == {"a b", "c d", None} and len(kept) == 4
+
+
+def test_longer_words_stay_less_likely(spark):
+    texts = ["ka lo mi nu"] * 5 + ["k" * 400, "k" * 4000]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)
+    rows = pitman_yor.scored_documents(docs, F.col("doc_id") >= 5).collect()
+    score = {r["doc_id"]: r["score"] for r in rows}
+    assert score[6] < 5 * score[5] < 0  # about ten times as many letters
