@@ -17,6 +17,7 @@ Characters outside the vocabulary become one piece per UTF-8 byte.
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 import os
 import re
@@ -57,6 +58,10 @@ class PieceEncoder:
         self.pieces, self.byte_ids = vocabulary.pieces, vocabulary.byte_ids
         self.hidden = vocabulary.hidden
         self.byte_of = {i: b for b, i in self.byte_ids.items()}
+        # what each id adds to a decoded text: high bytes as lone surrogates until all are joined
+        self.plain = ["" if i in self.hidden else p for i, p in enumerate(self.pieces)]
+        for i, b in self.byte_of.items():
+            self.plain[i] = bytes([b]).decode(errors="surrogateescape")
         self.id_of = {p: i for i, p in enumerate(self.pieces) if i not in self.hidden and i not in self.byte_of}
         self.score = {p: vocabulary.scores[i] for p, i in self.id_of.items()}
         self.last_merge: dict[str, tuple[str, str] | None] = {}
@@ -155,71 +160,58 @@ class PieceEncoder:
             untried[end - length + 1] |= 1 << length
         failed = bytearray(size // 8 + 1)
         taken: list[str] = []
-        start = 0
+        last, start, known = "", 0, self.pairs.get
         while start < size:
             while options := untried[start]:
                 length = options.bit_length() - 1
-                untried[start] ^= 1 << length
+                untried[start] = options ^ 1 << length
                 end = start + length
                 if failed[end >> 3] >> (end & 7) & 1:
                     continue
                 piece = unit[start:end]
-                if not taken or self.compatible(taken[-1], piece):
+                fits = known((last, piece)) if last else True
+                if fits or fits is None and self.compatible(last, piece):
                     taken.append(piece)
-                    start = end
+                    last, start = piece, end
                     break
             else:
                 failed[start >> 3] |= 1 << (start & 7)
                 start -= len(taken.pop())
+                last = taken[-1] if taken else ""
         return taken
 
     def encode_unit(self, unit: str) -> tuple[int, ...]:
-        ids = self.units.get(unit)
-        if ids is None:
-            out: list[int] = []
-            for piece in self.split(unit):
-                if piece in self.id_of:
-                    out.append(self.id_of[piece])
-                else:
-                    out.extend(self.byte_ids[b] for b in piece.encode())
-            if len(self.units) >= MEMO_ENTRIES:
-                self.units.clear()
-            ids = self.units[unit] = tuple(out)
+        out: list[int] = []
+        for piece in self.split(unit):
+            if piece in self.id_of:
+                out.append(self.id_of[piece])
+            else:
+                out.extend(self.byte_ids[b] for b in piece.encode())
+        if len(self.units) >= MEMO_ENTRIES:
+            self.units.clear()
+        ids = self.units[unit] = tuple(out)
         return ids
 
     def encode(self, text: str | None) -> list[int]:
         if not text:
             return []
         ids: list[int] = []
+        known = self.units.get
         for unit in self.unit_pattern.findall(SPACE + text.replace(" ", SPACE)):
-            ids.extend(self.encode_unit(unit))
+            ids += known(unit) or self.encode_unit(unit)
         return ids
 
     def decode(self, ids: list[int] | None) -> str:
         """Text of the ids: space signs become spaces, the one put before the
         text is dropped, and bytes that form no character become U+FFFD."""
-        parts: list[str] = []
-        pending = bytearray()
-        for i in ids or ():
-            if i in self.byte_of:
-                pending.append(self.byte_of[i])
-                continue
-            if pending:
-                parts.append(characters(pending))
-                pending = bytearray()
-            if i not in self.hidden:
-                parts.append(self.pieces[i])
-        parts.append(characters(pending))
-        text = "".join(parts)
+        text = "".join(map(self.plain.__getitem__, ids or ()))
+        if not text.isascii():
+            text = text.encode(errors="surrogateescape").decode(errors=STRAY_BYTES)
         return text.removeprefix(SPACE).replace(SPACE, " ")
 
 
-def characters(data: bytes | bytearray) -> str:
-    """UTF-8 text of ``data``, each stray byte as one U+FFFD."""
-    try:
-        return data.decode()
-    except UnicodeDecodeError as wrong:
-        return data[:wrong.start].decode() + "\ufffd" + characters(data[wrong.start + 1:])
+STRAY_BYTES = "one-mark-per-stray-byte"
+codecs.register_error(STRAY_BYTES, lambda wrong: ("\ufffd", wrong.start + 1))
 
 
 _encoders: dict[str, PieceEncoder] = {}
