@@ -11,8 +11,8 @@ document needs only the first few arrivals of each strip, so a signature costs
 about one hash per shingle plus a fixed number of darts.
 
 Signatures are cut into bands, and documents that share a band are candidates.
-Inside a band's group, documents are compared with elected leaders rather than
-with each other, and each comparison is checked on the full shingle sets.
+Inside a band's group, documents are compared with a few elected leaders rather
+than with each other, and each comparison is checked on the full shingle sets.
 Leaders differ between rounds; rounds go on while they find many links.  The groups
 that still hold several components are then finished by an exact join: two
 similar texts always share one of their rarest shingles, so texts are compared
@@ -37,8 +37,9 @@ SHINGLE_WORDS = 5
 COORDINATES = 126
 BAND_ROWS = 6
 DOCS_AT_ONCE = 64
-LEADERS = 16  # texts per band group and turn that the others are compared with
-MOST_PER_LINK = 10_000  # turns end when they find fewer links than one per so many group members
+LEADERS = 16  # texts that another one is compared with per turn
+MOST_PER_LINK = 20  # turns end when they find fewer links than one per so many comparisons
+BROADCAST_ROWS = 1_000_000  # of about 60 bytes; longer lists of documents are joined by a shuffle
 RARITY_CELLS = 1 << 18  # shingles are counted in so many cells to tell rare from common ones
 
 
@@ -172,20 +173,21 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     groups = banded.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("_last"))
     grouped = saved(banded.join(groups.where("leader < _last").drop("_last"), "band"), "bands")
     # only texts that share a band go on as shingle sets
-    met = texts.join(grouped.select("node").distinct(), "node", "left_semi").select("doc_id", "key", "node")
-    sets = saved(docs.select("doc_id", "text", key.alias("key")).join(saved(met, "met"), ["doc_id", "key"])
-                 .select("node", "text").dropDuplicates(["node"])
-                 .select("node", shingle_set(F.col("text")).alias("units")), "shingles")
+    met = saved(texts.join(grouped.select("node").distinct(), "node", "left_semi").select("doc_id", "key", "node"), "met")
+    met = F.broadcast(met) if met.count() <= BROADCAST_ROWS else met
+    sets = saved(docs.select("doc_id", "text", key.alias("key")).join(met, ["doc_id", "key"])
+                 .select("node", shingle_set(F.col("text")).alias("units")).dropDuplicates(["node"]), "shingles")
     # first each text meets one leader; most near copies are joined by that
     pairs = grouped.where("leader < node").groupBy(F.col("node").alias("a")).agg(F.min("leader").alias("b"))
     roots = saved(components(_verified(pairs, sets, threshold)), "near-roots")
-    grouped = _unsettled(grouped, roots)
+    grouped = _unsettled(grouped.join(sets.select("node", F.size("units").alias("size")), "node"), roots)
     turn, many = 0, True
     while many:
         turn += 1
-        found = saved(_verified(_leader_pairs(grouped, turn), sets, threshold), "near-links")
+        pairs = saved(_leader_pairs(grouped, turn, threshold), "near-pairs")
+        found = saved(_verified(pairs, sets, threshold), "near-links")
         n_found = found.count()
-        many = n_found * MOST_PER_LINK > grouped.count()  # the exact join finds the last few for less
+        many = n_found * MOST_PER_LINK > pairs.count()  # the exact join finds the last few for less
         if n_found:
             roots = saved(merged(roots, found), "near-roots")
             grouped = _unsettled(grouped, roots)
@@ -202,28 +204,33 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
 
 
 def _unsettled(grouped: DataFrame, roots: DataFrame) -> DataFrame:
-    """The band groups (node, band, root) that hold several components; the
-    others are settled for good."""
-    rooted = (grouped.select("node", "band").join(roots, "node", "left")
+    """The band groups (node, band, size, root) that hold several components;
+    the others are settled for good."""
+    rooted = (grouped.select("node", "band", "size").join(roots, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
     unsettled = rooted.groupBy("band").agg((F.min("root") < F.max("root")).alias("_open")).where("_open")
     return saved(rooted.join(unsettled, "band", "left_semi"), "bands")
 
 
-def _leader_pairs(grouped: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each text with the leaders of every band group it is in, where
-    that would join two components (node, band, root).
+def _leader_pairs(grouped: DataFrame, turn: int, threshold: float) -> DataFrame:
+    """Texts outside the largest component of a band group (node, band, size,
+    root) with leaders inside it, where the sizes allow a link.
 
-    A group is dealt into slots, and the text with the least seeded hash leads
-    its slot.  The order is the same for all bands, so near copies that share
-    many bands mostly share their leaders too, and a group of any size costs a
-    fixed number of comparisons per text."""
+    The component is dealt into slots, and the text with the least seeded hash
+    leads its slot.  The order is the same for all bands, so near copies that
+    share many bands mostly share their leaders too.  Each text meets one leader
+    per slot at most, however large its groups are."""
     order = F.xxhash64("node", F.lit(turn))
-    leaders = (grouped.groupBy("band", F.pmod(order, F.lit(LEADERS)).alias("_slot"))
-               .agg(F.min(F.struct(order.alias("_order"), "node", "root")).alias("_leader"))
-               .select(F.col("band").alias("_band"), "_leader"))
-    met = grouped.join(leaders, (F.col("band") == F.col("_band")) & (F.col("root") != F.col("_leader.root")))
-    return met.select(F.greatest("node", "_leader.node").alias("a"), F.least("node", "_leader.node").alias("b")).distinct()
+    largest = (grouped.groupBy("band", "root").agg(F.count(F.lit(1)).alias("_n"))
+               .groupBy("band").agg(F.max(F.struct("_n", "root"))["root"].alias("_largest")))
+    grouped = grouped.join(largest, "band")
+    leaders = (grouped.where("root = _largest").groupBy("band", F.pmod(order, F.lit(LEADERS)).alias("_slot"))
+               .agg(F.min(F.struct(order.alias("_order"), "node", "size")).alias("_leader")))
+    size, other = F.col("size"), F.col("_leader.size")
+    met = (grouped.where("root != _largest").join(leaders, "band")
+           .where(F.least(size, other) >= _least_shared(size, other, threshold))
+           .groupBy("node", "_slot").agg(F.min("_leader")["node"].alias("_met")))
+    return met.select(F.greatest("node", "_met").alias("a"), F.least("node", "_met").alias("b")).distinct()
 
 
 def rarest_units(units: Column, seen: np.ndarray, threshold: float) -> Column:
@@ -262,17 +269,27 @@ def _rare_pairs(grouped: DataFrame, sets: DataFrame, threshold: float) -> DataFr
     counts = texts.select(F.explode("units").alias("unit")).groupBy(cell.alias("cell")).count().toArrow()
     seen = np.zeros(RARITY_CELLS, np.int64)
     seen[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-    keys = saved(texts.select("node", "root", "weight", F.size("units").alias("size"),
-                              F.inline(rarest_units(F.col("units"), seen, threshold))), "rare-shingles")
+    size = F.col("size")
+    keys = texts.select("node", "root", "weight", F.size("units").alias("size"),
+                        F.inline(rarest_units(F.col("units"), seen, threshold)))
+    # the smaller of two similar texts shares more of its units, so fewer of its rare ones need a look
+    keys = saved(keys.withColumn("first", F.col("left") >= _least_shared(size, size, threshold)), "rare-shingles")
     # of two components, one is not the largest that has the shingle: its texts look for the others
     largest = (keys.groupBy("unit").agg(F.max(F.struct("weight", "root"))["root"].alias("largest"),
-                                        (F.min("root") < F.max("root")).alias("_open")).where("_open").drop("_open"))
-    keys = keys.drop("weight")
-    seekers = keys.join(largest, "unit").where("root != largest").select(
-        F.col("unit").alias("_unit"), *[F.col(c).alias(f"_{c}") for c in ("node", "root", "size", "left")])
-    met = keys.join(seekers, (F.col("unit") == F.col("_unit")) & (F.col("root") != F.col("_root"))
-                    & (F.least("left", "_left") >= _least_shared(F.col("size"), F.col("_size"), threshold)))
-    return met.select(F.greatest("node", "_node").alias("a"), F.least("node", "_node").alias("b")).distinct()
+                                        (F.max("first") & (F.min("root") < F.max("root"))).alias("_open"))
+               .where("_open").drop("_open"))
+    keys = saved(keys.drop("weight").join(largest, "unit").withColumn("seeks", F.col("root") != F.col("largest"))
+                 .drop("largest"), "rare-shingles")
+
+    def met(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        larger = larger.select(*[F.col(c).alias(f"_{c}") for c in ("unit", "node", "root", "size", "left")])
+        return smaller.join(larger, (F.col("unit") == F.col("_unit")) & (F.col("root") != F.col("_root"))
+                            & (F.col("size") <= F.col("_size"))
+                            & (F.least("left", "_left") >= _least_shared(F.col("size"), F.col("_size"), threshold))
+                            ).select(F.greatest("node", "_node").alias("a"), F.least("node", "_node").alias("b"))
+
+    return (met(keys.where("first AND seeks"), keys)
+            .union(met(keys.where("first AND NOT seeks"), keys.where("seeks"))).distinct())
 
 
 def one_per_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
