@@ -107,3 +107,21 @@ def test_planted_effect_is_recovered(spark):
     coef = dict(zip(fit.features, fit.coefficients()))
     assert coef["log_playtime"] == pytest.approx(1.2, rel=0.15)
     assert model.score_auc(fit, split).first()["auc"] > 0.7
+
+
+def test_many_small_groups_match_the_optimum(spark):
+    """600 groups of a few rows each, one without an id and some with one outcome only."""
+    rng = np.random.default_rng(3)
+    n = 3000
+    g = rng.integers(0, 600, n)
+    x = rng.normal(size=(n, 2))
+    y = (rng.random(n) < 1 / (1 + np.exp(-(0.8 * x[:, 0] - 0.5 * x[:, 1] + rng.normal(size=600)[g])))).astype(int)
+    rows = [(None if g[i] == 0 else int(g[i]), int(y[i]), float(x[i, 0]), float(x[i, 1]), "train") for i in range(n)]
+    split = spark.createDataFrame(rows, "app_id bigint, label int, a double, b double, split string")
+    fit = model.fixed_effects_logit(split, features=["a", "b"])
+    z = (x - x.mean(0)) / x.std(0)
+    theta = newton_logit(np.hstack([z, (g[:, None] == np.arange(600)).astype(float)]), y.astype(float), C=1.0)
+    assert fit.weights == pytest.approx(theta[[0, 1, -1]], abs=1e-5)
+    effects = {r["_group"] or 0: r["_effect"] for r in fit.effects.collect()}
+    assert len(effects) == len(set(g.tolist()))
+    assert all(effects[k] == pytest.approx(theta[2 + k], abs=1e-5) for k in effects)
