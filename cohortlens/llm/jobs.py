@@ -69,7 +69,7 @@ def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """doc_id, n_tokens, ids_sha256, decoded_sha256 of every text, encoded
     with the vocabulary in the folder TOKENIZER_DIR."""
-    return pieces.encoded_documents(documents(spark, tables_dir))
+    return pieces.encoded_documents(documents(spark, tables_dir)).select("doc_id", *pieces.digests())
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

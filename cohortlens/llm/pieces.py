@@ -249,32 +249,32 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     return texts(ids)
 
 
-def round_trip_digest(text: Column, vocabulary: Vocabulary) -> Column:
-    """Struct of the number of ids, and the SHA-256 of the ids (decimal,
-    comma-joined) and of the text decoded from them.
-
-    Ids and decoded texts stay inside the task, so a corpus can be compared
-    between two systems without moving or storing its tokens."""
-    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
-    def digest(texts: pa.Array) -> pa.Array:
+def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
+    """Struct of the piece ids of each text and of the text decoded from them."""
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
         encoder = encoder_for(vocabulary)
-        counts, ids_hex, text_hex = [], [], []
-        for t in texts:
-            ids = encoder.encode(t.as_py())
-            counts.append(len(ids))
-            ids_hex.append(hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
-            text_hex.append(hashlib.sha256(encoder.decode(ids).encode()).hexdigest())
+        ids = [encoder.encode(t.as_py()) for t in texts]
         return pa.StructArray.from_arrays(
-            [pa.array(counts, pa.int64()), pa.array(ids_hex, pa.string()), pa.array(text_hex, pa.string())],
-            names=["n_tokens", "ids_sha256", "decoded_sha256"])
+            [pa.array(ids, pa.list_(pa.int32())), pa.array(map(encoder.decode, ids), pa.string())],
+            names=["ids", "decoded"])
 
-    return digest(text)
+    return both(text)
 
 
 def encoded_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Per document (doc_id, text; other columns are ignored): n_tokens,
-    ids_sha256 and decoded_sha256.  NULL and empty texts have no ids; repeated
-    rows each give a row; an empty table gives an empty result."""
+    """Per document (doc_id, text; other columns are ignored): its piece ids,
+    and ``decoded``, the text that they give back.  NULL and empty texts have no
+    ids; repeated rows each give a row; an empty table gives an empty result."""
     vocabulary = Vocabulary.load(model_path or default_model_path())
-    return (docs.select("doc_id", round_trip_digest(F.col("text"), vocabulary).alias("_digest"))
-            .select("doc_id", "_digest.*"))
+    return (docs.select("doc_id", round_trip(F.col("text"), vocabulary).alias("_encoded"))
+            .select("doc_id", "_encoded.*"))
+
+
+def digests() -> list[Column]:
+    """Of an encoded document: n_tokens, and the SHA-256 of its ids (decimal,
+    comma-joined) and of its decoded text, to compare a corpus between two
+    systems without moving its tokens."""
+    joined = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return [F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(joined, 256).alias("ids_sha256"),
+            F.sha2("decoded", 256).alias("decoded_sha256")]

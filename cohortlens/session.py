@@ -23,6 +23,9 @@ SESSION_DEFAULTS = {
     # top-k per game (newest reviews) keeps a per-partition limit before the
     # shuffle up to this many rows per group
     "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
+    # ten thousand long texts at once would fill the memory beside the heap, in
+    # Spark and again in its Python workers
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 

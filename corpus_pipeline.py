@@ -44,8 +44,8 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Number of pieces and digests of the encoded texts."""
-    return pieces.encoded_documents(docs)
+    """The piece ids of every text, their number, and digests to compare them by."""
+    return pieces.encoded_documents(docs).select("doc_id", *pieces.digests(), "ids")
 
 
 STAGES = [
