@@ -30,9 +30,11 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as Parquet to the shared work folder and read back.
 
     Later steps then start from files that every executor sees, so a lost
-    executor costs a re-read and not a recomputation."""
+    executor costs a re-read and not a recomputation.  What was shuffled on the
+    way is not needed again, and leaves the disk at once."""
     path = run_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    with session_setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
