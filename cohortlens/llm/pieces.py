@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 MEMO_ENTRIES = 400_000
+MEMO_CHARS = 48  # longer units hardly repeat; where no spaces are written they are whole texts
+TEXTS_AT_ONCE = 256
 
 
 class Vocabulary:
@@ -63,6 +65,7 @@ class PieceEncoder:
         for i, b in self.byte_of.items():
             self.plain[i] = bytes([b]).decode(errors="surrogateescape")
         self.id_of = {p: i for i, p in enumerate(self.pieces) if i not in self.hidden and i not in self.byte_of}
+        self.own = {p: p for p in self.id_of}
         self.score = {p: vocabulary.scores[i] for p, i in self.id_of.items()}
         self.last_merge: dict[str, tuple[str, str] | None] = {}
         self.in_order: dict[str, bool] = {}
@@ -125,7 +128,9 @@ class PieceEncoder:
         if known is None:
             if len(self.pairs) >= MEMO_ENTRIES:
                 self.pairs.clear()
-            known = self.pairs[left, right] = self.keeps_border(left, right)
+            known = self.keeps_border(left, right)
+            # the vocabulary's own strings, as those cut from a text would stay in memory for each pair
+            self.pairs[self.own.get(left, left), self.own.get(right, right)] = known
         return known
 
     def keeps_border(self, left: str, right: str) -> bool:
@@ -187,9 +192,11 @@ class PieceEncoder:
                 out.append(self.id_of[piece])
             else:
                 out.extend(self.byte_ids[b] for b in piece.encode())
-        if len(self.units) >= MEMO_ENTRIES:
-            self.units.clear()
-        ids = self.units[unit] = tuple(out)
+        ids = tuple(out)
+        if len(unit) <= MEMO_CHARS:
+            if len(self.units) >= MEMO_ENTRIES:
+                self.units.clear()
+            self.units[unit] = ids
         return ids
 
     def encode(self, text: str | None) -> list[int]:
@@ -253,11 +260,13 @@ def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
     """Struct of the piece ids of each text and of the text decoded from them."""
     @F.arrow_udf("ids array<int>, decoded string")
     def both(texts: pa.Array) -> pa.Array:
-        encoder = encoder_for(vocabulary)
-        ids = [encoder.encode(t.as_py()) for t in texts]
-        return pa.StructArray.from_arrays(
-            [pa.array(ids, pa.list_(pa.int32())), pa.array(map(encoder.decode, ids), pa.string())],
-            names=["ids", "decoded"])
+        encoder, parts = encoder_for(vocabulary), []
+        for at in range(0, len(texts) or 1, TEXTS_AT_ONCE):
+            ids = [encoder.encode(t.as_py()) for t in texts.slice(at, TEXTS_AT_ONCE)]
+            parts.append(pa.StructArray.from_arrays(
+                [pa.array(ids, pa.list_(pa.int32())), pa.array(map(encoder.decode, ids), pa.string())],
+                names=["ids", "decoded"]))
+        return pa.concat_arrays(parts)
 
     return both(text)
 

@@ -8,15 +8,31 @@ lost executor never repeats an earlier stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import language, mixing, near_duplicates, pieces, privacy
 from cohortlens.llm.common import documents, saved
+from cohortlens.session import configure
 
 LEAST_LANGUAGE_SCORE = 0.3
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def configured(stage: Stage) -> Stage:
+    """The stage with the library's session settings, also where it is called
+    alone: they keep batches of long texts small."""
+    @wraps(stage)
+    def with_settings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        return stage(configure(spark), docs, sf_dir)
+
+    return with_settings
 
 
+@configured
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, and those in which no language stands out.
     If no document tells its language, only the former go."""
@@ -28,21 +44,25 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
                        & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
 
 
+@configured
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     return near_duplicates.one_per_class(docs)
 
 
+@configured
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts; no document goes."""
     return privacy.sanitised(docs)
 
 
+@configured
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin documents so that sources meet their target weights."""
     return mixing.mixed(docs)
 
 
+@configured
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The piece ids of every text, their number, and digests to compare them by."""
     return pieces.encoded_documents(docs).select("doc_id", *pieces.digests(), "ids")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cohortlens.llm import pieces
+from cohortlens.session import SESSION_DEFAULTS
 
 
 def test_the_last_stage_gives_the_encoding_itself(spark):
@@ -31,3 +32,14 @@ def test_long_texts_reach_python_in_small_batches(spark):
 
     docs = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("ka lo mi "), 1000).alias("text"))
     assert docs.select(rows_at_once("text").alias("n")).agg(F.max("n")).first()[0] < 1000
+
+
+def test_a_stage_called_alone_has_small_batches(spark):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.unset(key)
+    try:
+        corpus_pipeline.encoded(spark, spark.createDataFrame([(1, "the cat")], "doc_id bigint, text string"), "")
+        assert spark.conf.get(key) == SESSION_DEFAULTS[key]
+    finally:
+        spark.conf.set(key, before)

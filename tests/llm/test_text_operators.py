@@ -80,6 +80,14 @@ def test_pieces_equal_the_sentencepiece_library(spark):
     assert docs.where(pieces.decode(F.col("ids"), vocabulary) != F.replace("text", F.lit("▁"), F.lit(" "))).count() == 0
 
 
+def test_encoder_does_not_keep_whole_texts():
+    # made-up texts without spaces
+    own = pieces.PieceEncoder(pieces.Vocabulary.load(pieces.default_model_path()))
+    texts = [prose(i, 300).replace(" ", "") for i in range(40)]
+    assert all(own.decode(own.encode(t)) == t for t in texts)
+    assert sum(map(len, own.units)) < len(texts[0])
+
+
 def test_near_duplicates_equal_brute_force(spark):
     draw, texts = random.Random(2), []
     for base in range(12):
