@@ -11,12 +11,13 @@ document needs only the first few arrivals of each strip, so a signature costs
 about one hash per shingle plus a fixed number of darts.
 
 Signatures are cut into bands, and documents that share a band are candidates.
-Inside a band's group, documents are compared with a few elected leaders rather
+Inside a band's group, documents are compared with one elected leader rather
 than with each other, and each comparison is checked on the full shingle sets.
-Leaders differ between rounds; rounds go on while they find many links.  The groups
-that still hold several components are then finished by an exact join: two
-similar texts always share one of their rarest shingles, so texts are compared
-where they share such a one, which no common template or passage is.
+Leaders differ between bands and rounds; rounds go on while many texts stay apart
+and many links are found.  The groups that still hold several components are then
+finished by an exact join: two similar texts always share one of their rarest
+shingles, so texts are compared where they share such a one, which no common
+template or passage is.  Here, too, they meet a leader first.
 """
 
 from __future__ import annotations
@@ -37,8 +38,9 @@ SHINGLE_WORDS = 5
 COORDINATES = 126
 BAND_ROWS = 6
 DOCS_AT_ONCE = 64
-LEADERS = 16  # texts that another one is compared with per turn
+ORDERS = 8  # in which band groups elect their leaders
 MOST_PER_LINK = 20  # turns end when they find fewer links than one per so many comparisons
+FEW_OPEN = 200  # open pairs per text and band group that the exact join takes on without a further turn
 BROADCAST_ROWS = 1_000_000  # of about 60 bytes; longer lists of documents are joined by a shuffle
 RARITY_CELLS = 1 << 18  # shingles are counted in so many cells to tell rare from common ones
 
@@ -170,19 +172,20 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
                   .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"))
                   .withColumn("node", F.monotonically_increasing_id()), "texts")
     banded = texts.select("node", F.explode("bands").alias("band"))
-    groups = banded.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("_last"))
-    grouped = saved(banded.join(groups.where("leader < _last").drop("_last"), "band"), "bands")
+    groups = banded.groupBy("band").agg(F.min_by("node", _order(0)).alias("leader"), F.count(F.lit(1)).alias("_n"))
+    grouped = saved(banded.join(groups.where("_n > 1").drop("_n"), "band"), "bands")
     # only texts that share a band go on as shingle sets
     met = saved(texts.join(grouped.select("node").distinct(), "node", "left_semi").select("doc_id", "key", "node"), "met")
     met = F.broadcast(met) if met.count() <= BROADCAST_ROWS else met
     sets = saved(docs.select("doc_id", "text", key.alias("key")).join(met, ["doc_id", "key"])
                  .select("node", shingle_set(F.col("text")).alias("units")).dropDuplicates(["node"]), "shingles")
-    # first each text meets one leader; most near copies are joined by that
-    pairs = grouped.where("leader < node").groupBy(F.col("node").alias("a")).agg(F.min("leader").alias("b"))
+    # first each text meets the leaders of its groups; most near copies are joined by that
+    pairs = grouped.where("leader != node").select(F.greatest("node", "leader").alias("a"),
+                                                   F.least("node", "leader").alias("b")).distinct()
     roots = saved(components(_verified(pairs, sets, threshold)), "near-roots")
     grouped = _unsettled(grouped.join(sets.select("node", F.size("units").alias("size")), "node"), roots)
     turn, many = 0, True
-    while many:
+    while many and _many_open(grouped):
         turn += 1
         pairs = saved(_leader_pairs(grouped, turn, threshold), "near-pairs")
         found = saved(_verified(pairs, sets, threshold), "near-links")
@@ -191,7 +194,13 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         if n_found:
             roots = saved(merged(roots, found), "near-roots")
             grouped = _unsettled(grouped, roots)
-    found = saved(_verified(_rare_pairs(grouped, sets, threshold), sets, threshold), "near-links")
+    rare = _rare_groups(grouped, sets, threshold)
+    # leaders again join what has many links, so the exact join meets few pairs
+    found = saved(_verified(_leader_pairs(rare, 0, threshold), sets, threshold), "near-links")
+    if not found.isEmpty():
+        roots = saved(merged(roots, found), "near-roots")
+        rare = _unsettled(rare, roots)
+    found = saved(_verified(_rare_pairs(rare, threshold), sets, threshold), "near-links")
     if not found.isEmpty():
         roots = saved(merged(roots, found), "near-roots")
     named = (texts.select("key", "node", "doc_id", "copies").join(roots, "node", "left")
@@ -204,33 +213,46 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
 
 
 def _unsettled(grouped: DataFrame, roots: DataFrame) -> DataFrame:
-    """The band groups (node, band, size, root) that hold several components;
-    the others are settled for good."""
-    rooted = (grouped.select("node", "band", "size").join(roots, "node", "left")
+    """The groups (node, band, size, root and what else they have) that hold
+    several components; the others are settled for good."""
+    rooted = (grouped.drop("leader", "root").join(roots, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
     unsettled = rooted.groupBy("band").agg((F.min("root") < F.max("root")).alias("_open")).where("_open")
     return saved(rooted.join(unsettled, "band", "left_semi"), "bands")
 
 
+def _order(turn: int) -> Column:
+    """The place of a text (node, band) in the order by which a band group elects
+    its leader.  Bands share a few orders: a text so meets several leaders, and
+    near copies, which share many bands, mostly meet the same ones."""
+    return F.xxhash64("node", F.pmod("band", F.lit(ORDERS)), F.lit(turn))
+
+
+def _components_of_groups(grouped: DataFrame) -> DataFrame:
+    """Of each band group (node, band, root): its size, and its largest
+    component with the size of that."""
+    return (grouped.groupBy("band", "root").agg(F.count(F.lit(1)).alias("_n")).groupBy("band")
+            .agg(F.sum("_n").alias("n"), F.max("_n").alias("n_largest"), F.max_by("root", F.struct("_n", "root")).alias("largest")))
+
+
+def _many_open(grouped: DataFrame) -> bool:
+    """Whether the texts outside the largest components of their groups make
+    too many pairs with the others for the exact join."""
+    pairs, rows = _components_of_groups(grouped).agg(F.sum((F.col("n") - F.col("n_largest")) * F.col("n")), F.sum("n")).first()
+    return (pairs or 0) > FEW_OPEN * (rows or 0)
+
+
 def _leader_pairs(grouped: DataFrame, turn: int, threshold: float) -> DataFrame:
     """Texts outside the largest component of a band group (node, band, size,
-    root) with leaders inside it, where the sizes allow a link.
-
-    The component is dealt into slots, and the text with the least seeded hash
-    leads its slot.  The order is the same for all bands, so near copies that
-    share many bands mostly share their leaders too.  Each text meets one leader
-    per slot at most, however large its groups are."""
-    order = F.xxhash64("node", F.lit(turn))
-    largest = (grouped.groupBy("band", "root").agg(F.count(F.lit(1)).alias("_n"))
-               .groupBy("band").agg(F.max(F.struct("_n", "root"))["root"].alias("_largest")))
-    grouped = grouped.join(largest, "band")
-    leaders = (grouped.where("root = _largest").groupBy("band", F.pmod(order, F.lit(LEADERS)).alias("_slot"))
-               .agg(F.min(F.struct(order.alias("_order"), "node", "size")).alias("_leader")))
-    size, other = F.col("size"), F.col("_leader.size")
-    met = (grouped.where("root != _largest").join(leaders, "band")
-           .where(F.least(size, other) >= _least_shared(size, other, threshold))
-           .groupBy("node", "_slot").agg(F.min("_leader")["node"].alias("_met")))
-    return met.select(F.greatest("node", "_met").alias("a"), F.least("node", "_met").alias("b")).distinct()
+    root) with the group's leader inside it, where the sizes allow a link.  A
+    text meets one leader per band at most, however large its groups are."""
+    grouped = grouped.join(_components_of_groups(grouped).select("band", "largest"), "band")
+    leaders = (grouped.where("root = largest").groupBy("band")
+               .agg(F.min_by("node", _order(turn)).alias("_leader"), F.min_by("size", _order(turn)).alias("_size")))
+    size, other = F.col("size"), F.col("_size")
+    return (grouped.where("root != largest").join(leaders, "band")
+            .where(F.least(size, other) >= _least_shared(size, other, threshold))
+            .select(F.greatest("node", "_leader").alias("a"), F.least("node", "_leader").alias("b")).distinct())
 
 
 def rarest_units(units: Column, seen: np.ndarray, threshold: float) -> Column:
@@ -259,31 +281,33 @@ def rarest_units(units: Column, seen: np.ndarray, threshold: float) -> Column:
     return rarest(units)
 
 
-def _rare_pairs(grouped: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Every pair of texts of unsettled band groups (node, band, root) that can
-    reach the threshold and would join two components."""
-    texts = grouped.select("node", "root").distinct()
-    texts = saved(texts.join(texts.groupBy("root").agg(F.count(F.lit(1)).alias("weight")), "root")
-                  .join(sets, "node"), "unsettled")
+def _rare_groups(grouped: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The texts of unsettled band groups (node, band, root) grouped anew by the
+    rare shingles of which similar texts share one: node, root, size, the
+    shingle as ``band``, ``left`` as in ``rarest_units``, and ``first``."""
+    texts = saved(grouped.select("node", "root").distinct().join(sets, "node"), "unsettled")
     cell = F.col("unit").bitwiseAND(F.lit(RARITY_CELLS - 1))
     counts = texts.select(F.explode("units").alias("unit")).groupBy(cell.alias("cell")).count().toArrow()
     seen = np.zeros(RARITY_CELLS, np.int64)
     seen[counts["cell"].to_numpy()] = counts["count"].to_numpy()
     size = F.col("size")
-    keys = texts.select("node", "root", "weight", F.size("units").alias("size"),
-                        F.inline(rarest_units(F.col("units"), seen, threshold)))
+    keys = texts.select("node", "root", F.size("units").alias("size"),
+                        F.inline(rarest_units(F.col("units"), seen, threshold))).withColumnRenamed("unit", "band")
     # the smaller of two similar texts shares more of its units, so fewer of its rare ones need a look
-    keys = saved(keys.withColumn("first", F.col("left") >= _least_shared(size, size, threshold)), "rare-shingles")
+    return saved(keys.withColumn("first", F.col("left") >= _least_shared(size, size, threshold)), "rare-shingles")
+
+
+def _rare_pairs(rare: DataFrame, threshold: float) -> DataFrame:
+    """Every pair of texts that share a rare shingle (``_rare_groups``), can
+    reach the threshold and would join two components."""
     # of two components, one is not the largest that has the shingle: its texts look for the others
-    largest = (keys.groupBy("unit").agg(F.max(F.struct("weight", "root"))["root"].alias("largest"),
-                                        (F.max("first") & (F.min("root") < F.max("root"))).alias("_open"))
-               .where("_open").drop("_open"))
-    keys = saved(keys.drop("weight").join(largest, "unit").withColumn("seeks", F.col("root") != F.col("largest"))
+    largest = _components_of_groups(rare).where("n > n_largest").select("band", "largest")
+    keys = saved(rare.join(largest, "band").withColumn("seeks", F.col("root") != F.col("largest"))
                  .drop("largest"), "rare-shingles")
 
     def met(smaller: DataFrame, larger: DataFrame) -> DataFrame:
-        larger = larger.select(*[F.col(c).alias(f"_{c}") for c in ("unit", "node", "root", "size", "left")])
-        return smaller.join(larger, (F.col("unit") == F.col("_unit")) & (F.col("root") != F.col("_root"))
+        larger = larger.select(*[F.col(c).alias(f"_{c}") for c in ("band", "node", "root", "size", "left")])
+        return smaller.join(larger, (F.col("band") == F.col("_band")) & (F.col("root") != F.col("_root"))
                             & (F.col("size") <= F.col("_size"))
                             & (F.least("left", "_left") >= _least_shared(F.col("size"), F.col("_size"), threshold))
                             ).select(F.greatest("node", "_node").alias("a"), F.least("node", "_node").alias("b"))

@@ -126,6 +126,14 @@ def test_near_duplicates_inside_a_large_template_family(spark):
     assert got == dict(enumerate(range(len(texts)))) | {int(b): int(a) for a, b in alike}
 
 
+def test_a_text_meets_one_leader_per_band_group(spark):
+    # a made-up group: a component of 200 texts, and 200 texts apart
+    rows = [(i, 7, 100, 0 if i < 200 else i) for i in range(400)]
+    grouped = spark.createDataFrame(rows, "node bigint, band bigint, size int, root bigint")
+    pairs = near_duplicates._leader_pairs(grouped, 1, 0.8).collect()
+    assert sorted(r["a"] for r in pairs) == list(range(200, 400)) and len({r["b"] for r in pairs}) == 1
+
+
 def test_signatures_agree_as_often_as_sets_overlap():
     shared, a, b = (np.arange(n, n + 300, dtype=np.uint64) for n in (0, 1000, 2000))
     x, y = near_duplicates.signatures([np.r_[shared, a], np.r_[shared, b]], 4000)
