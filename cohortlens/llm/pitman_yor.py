@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.common import saved
 
 BLOCK_TOKENS = 2_200_000
-PART_BYTES = 18_000_000
+PART_BYTES = 12_000_000
 SAMPLE_BYTES = 4_000_000
 
 # Per part: its pairs (context, word, n), and where they occur (pair, row, times).
@@ -428,8 +428,11 @@ class Restaurants:
         log_parent = self.told("log_parent", np.float64)[word]
         new_table = self.concentration + self.discount * self.told("all_tables")[context]
         weight, draw = new_table * np.exp(log_parent), np.random.default_rng([13, self.part["part"]])
-        drawn = [seat(n, weight, self.discount, draw) for _ in range(samples)]
-        return drawn[-1], (log_sum(n - self.discount * np.mean(drawn, axis=0), np.log(new_table) + log_parent)
+        total = np.zeros(len(n), np.int64)
+        for _ in range(samples):
+            tables = seat(n, weight, self.discount, draw)
+            total += tables
+        return tables, (log_sum(n - self.discount / samples * total, np.log(new_table) + log_parent)
                            - np.log(self.concentration + self.told("all_n")[context]))
 
 
